@@ -8,9 +8,13 @@ cluster instead:
 1. ``repartitionByRange`` on (group, value) cuts the global order into
    partitions of similar size; a hot group simply spans several of them.
 2. Within each partition the rows are sorted, and
-   ``monotonically_increasing_id`` gives each row its position inside its
-   partition. Adding the sizes of the partitions before it (one small
-   aggregate, one row per partition) gives its global position.
+   ``monotonically_increasing_id`` gives each row its partition and position
+   inside it. These sorted (group, value, partition, position) rows are
+   written once to the shared checkpoint folder and read back, so every later
+   step sees the same order however often a task is retried (range bounds are
+   sampled from the input, so recomputing them could move rows). Adding the
+   sizes of the partitions before it (one small aggregate, one row per
+   partition) gives each row its global position.
 3. Rows of a group occupy consecutive global positions, so the first position
    and the count of each group (one hash aggregate with map-side combine)
    locate its middle row or rows.
@@ -28,6 +32,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salegrain.session import scratch_path
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -69,6 +75,9 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
         F.shiftright("_rid", _POSITION_BITS).alias("_pid"),
         (F.col("_rid") - F.shiftleft(F.shiftright("_rid", _POSITION_BITS),
                                      _POSITION_BITS)).alias("_pos"))
+    scratch = scratch_path(spark, "sorted-values")
+    ordered.write.mode("errorifexists").parquet(scratch)
+    ordered = spark.read.parquet(scratch)
 
     # One row per partition: how many rows come before it in the global order.
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))

@@ -9,6 +9,7 @@ warehouse folder (``salegrain.warehouse.dir`` when set, otherwise Spark's own
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,16 +46,19 @@ def build_session(master: str | None = None, app_name: str = "salegrain",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for lineage cuts and streaming checkpoints."""
+    """The shared folder for lineage cuts and streaming checkpoints.
+
+    This is the folder the cluster names in ``spark.checkpoint.dir``. A
+    session without one gets a folder inside its warehouse folder, which is
+    shared storage too.
+    """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: name a shared folder for checkpoints")
+    folder = configured or f"{warehouse_dir(spark)}/salegrain/_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -70,3 +74,9 @@ def source_namespace(*paths: str) -> str:
     stores built from different landed folders never mix."""
     digest = hashlib.sha1("\n".join(sorted(paths)).encode()).hexdigest()
     return digest[:12]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new folder under the checkpoint folder for an intermediate table
+    that cuts lineage; never reused, so concurrent jobs cannot collide."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/salegrain/scratch/{purpose}-{uuid.uuid4().hex}"
