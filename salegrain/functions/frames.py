@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salegrain.session import scratch_path
+
 # Largest dimension, in rows, that is ever shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -15,16 +16,26 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark a small side of a join for broadcast, only after counting it.
 
-    The frame is persisted (memory, then disk) so the count and the join read
-    it once; a lost copy is rebuilt from its lineage. Above ``max_rows`` it is
-    returned unmarked and the planner falls back to a shuffled join.
+    The frame is first written once (see :func:`materialize`), so counting it
+    costs a metadata read and the join reads the same rows. Above
+    ``max_rows`` it is returned unmarked and the planner falls back to a
+    shuffled join.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.limit(max_rows + 1).count() <= max_rows:
+    kept = materialize(df, "dimension")
+    if kept.count() <= max_rows:
         return F.broadcast(kept)
     return kept
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate table once to the shared checkpoint folder and
+    read it back: later steps reuse it instead of recomputing its lineage, and
+    a retried task reads the same rows."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
                  how: str = "left") -> DataFrame:
     """Join two per-group results on their group columns, NULL matching NULL.

@@ -32,23 +32,32 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salegrain.session import scratch_path
+from salegrain.functions.frames import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
+# Largest group, in values, whose median is taken inside a single task.
+IN_MEMORY_LIMIT = 1_000_000
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column | str],
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None,
+                  in_memory_limit: int = IN_MEMORY_LIMIT) -> DataFrame:
     """Exact median of each value column per group of ``by``.
 
     Returns one row per group that has at least one non-NULL value among the
     columns, with the ``by`` columns and one column per key of ``values``.
     NULL values are ignored; NULL group keys form groups of their own. With an
     empty ``by`` the result has at most one row.
+
+    The size of the largest group is counted first (one hash aggregate). When
+    no group holds more than ``in_memory_limit`` values, each group's values
+    fit comfortably in one task and Spark's own exact median is used;
+    otherwise the distributed selection described above runs.
     """
     by = list(by)
     names = list(values)
@@ -66,6 +75,14 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
                 .select(*by, "_p._m", "_p._v"))
     long = long.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
+    largest = (long.groupBy(*by, "_m").agg(F.count(F.lit(1)).alias("_n"))
+               .agg(F.max("_n")).collect()[0][0])
+    if largest is None:
+        largest = 0
+    if largest <= in_memory_limit:
+        middle = long.groupBy(*by, "_m").agg(F.median("_v").alias("_med"))
+        return _widen(middle, by, names)
+
     order = [*by, "_m", "_v"]
     ordered = (long.repartitionByRange(n_parts, *order)
                .sortWithinPartitions(*order)
@@ -75,9 +92,7 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
         F.shiftright("_rid", _POSITION_BITS).alias("_pid"),
         (F.col("_rid") - F.shiftleft(F.shiftright("_rid", _POSITION_BITS),
                                      _POSITION_BITS)).alias("_pos"))
-    scratch = scratch_path(spark, "sorted-values")
-    ordered.write.mode("errorifexists").parquet(scratch)
-    ordered = spark.read.parquet(scratch)
+    ordered = materialize(ordered, "sorted-values")
 
     # One row per partition: how many rows come before it in the global order.
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
@@ -99,6 +114,11 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
     middle = picked.groupBy(*by, "_m").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     middle = middle.select(*by, "_m", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * 0.5).alias("_med"))
 
+    return _widen(middle, by, names)
+
+
+def _widen(middle: DataFrame, by: list[str], names: list[str]) -> DataFrame:
+    """One column per measure from (group, measure number, median) rows."""
     if len(names) == 1:
         return middle.select(*by, F.col("_med").alias(names[0]))
     return middle.groupBy(*by).agg(*[

@@ -41,5 +41,4 @@ def parse_integer(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """A valid calendar date written y-m-d or y/m/d; impossible days are NULL."""
     text = _col(c)
-    return F.when(text.rlike(DATE_PATTERN),
-                  F.try_to_date(F.regexp_replace(text, "/", "-"), "y-M-d"))
+    return F.when(text.rlike(DATE_PATTERN), F.translate(text, "/", "-").try_cast("date"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salegrain.functions.frames import materialize
 from salegrain.operators import dimensions, joins, profiling, quality, reports, sale
 from salegrain.plans import build
 from salegrain.plans.source import LandedSource
@@ -124,7 +125,7 @@ def retention_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_with_rules(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return sale.fct_mutation_for_rule_sets(src.lines, src.rule_sets)
+    return materialize(sale.fct_mutation_for_rule_sets(src.lines, src.rule_sets), "rule-facts")
 
 
 def median_by_year_type_all_rules(spark: SparkSession, folder: str) -> DataFrame:

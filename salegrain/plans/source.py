@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salegrain.functions.frames import materialize
 from salegrain.operators import dimensions, sale, staging
 from salegrain.rules import DEFAULT_RULES, Rules, rules_from_table
 from salegrain.sources import landed
@@ -55,7 +56,9 @@ class LandedSource:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return sale.fct_mutation(self.lines, self.rules)
+        """The sale fact, computed once and kept as a table in the checkpoint
+        folder: every measure and dimension of a job reads it from there."""
+        return materialize(sale.fct_mutation(self.lines, self.rules), "fact")
 
     @cached_property
     def communes(self) -> DataFrame:
