@@ -289,3 +289,12 @@ def off_plan_share(lines: DataFrame) -> DataFrame:
         safe_ratio("off_plan_sales", "sales").alias("off_plan_sales_share"),
         safe_ratio(F.coalesce("off_plan_volume", F.lit(0.0)), "volume").alias("off_plan_volume_share"))
 
+
+
+def sales_by_department_year(fact: DataFrame, communes: DataFrame) -> DataFrame:
+    """Sales, sale-grain volume and median price per m2 per department (as the
+    municipality dimension holds it) and year."""
+    located = with_year(fact).join(
+        _commune_names(communes).select("commune_key", "code_departement"), "commune_key", "left")
+    return slice_measures(located, ["code_departement", "annee"],
+                          ["sales_count", "transaction_volume", "median_price_m2"])

@@ -214,3 +214,29 @@ def retention_funnel(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
              .otherwise("kept"))
     return (per_sale.groupBy(stage.alias("stage"))
             .agg(F.count(F.lit(1)).alias("transactions")))
+
+
+def retention_funnel_by_rule_set(lines: DataFrame, rule_sets: Sequence[Rules]) -> DataFrame:
+    """The retention funnel under every rule set, in one pass over the lines:
+    one aggregate per sale id computes the counts of every rule set at once."""
+    rule_sets = list(rule_sets)
+    aggs = []
+    for i, r in enumerate(rule_sets):
+        dwelling = is_dwelling(r)
+        aggs += [
+            F.count_if(dwelling).alias(f"_d{i}"),
+            F.count_if(dwelling & (F.col("nature_mutation") == SALE_NATURE)).alias(f"_s{i}"),
+            F.count_if(dwelling & (F.col("valeur_fonciere") > 0)).alias(f"_p{i}"),
+            F.max(F.when(dwelling, safe_ratio("valeur_fonciere", "surface_reelle_bati"))).alias(f"_m{i}"),
+        ]
+    per_sale = lines.groupBy("id_mutation").agg(*aggs)
+    stages = []
+    for i, r in enumerate(rule_sets):
+        d, s_, p, m = (F.col(f"_{x}{i}") for x in "dspm")
+        stage = (F.when(d == 0, "no_dwelling_line").when(d >= 2, "several_dwelling_lines")
+                 .when(s_ == 0, "not_a_sale").when(p == 0, "price_missing_or_not_positive")
+                 .when(m.isNull() | (m < r.prix_m2_min), "below_min_price_m2")
+                 .when(m > r.prix_m2_max, "above_max_price_m2").otherwise("kept"))
+        stages.append(F.struct(F.lit(r.name).alias("rule_set"), stage.alias("stage")))
+    tagged = per_sale.select(F.explode(F.array(*stages)).alias("t")).select("t.*")
+    return tagged.groupBy("rule_set", "stage").agg(F.count(F.lit(1)).alias("transactions"))

@@ -128,6 +128,11 @@ def build_with_rules(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(sale.fct_mutation_for_rule_sets(src.lines, src.rule_sets), "rule-facts")
 
 
+def retention_funnel_by_rule_set(spark: SparkSession, folder: str) -> DataFrame:
+    src = _src(spark, folder)
+    return sale.retention_funnel_by_rule_set(src.lines, src.rule_sets)
+
+
 def median_by_year_type_all_rules(spark: SparkSession, folder: str) -> DataFrame:
     return reports.median_by_year_type_all_rules(build_with_rules(spark, folder))
 
@@ -342,6 +347,11 @@ def quarterly_median_price_m2(spark: SparkSession, folder: str) -> DataFrame:
     return reports.quarterly_median_price_m2(_fact(spark, folder))
 
 
+def sales_by_department_year(spark: SparkSession, folder: str) -> DataFrame:
+    src = _src(spark, folder)
+    return reports.sales_by_department_year(src.fact, src.communes)
+
+
 def gap_to_own_department(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
     return reports.gap_to_own_department(src.fact, src.communes)

@@ -487,6 +487,36 @@ SELECT count(*) AS sales,
          / nullif(CAST(sum(CAST(price AS DECIMAL(28,6))) AS DOUBLE), 0) AS off_plan_volume_share
 FROM per_sale WHERE price > 0""")
 
+SALES_BY_DEPARTMENT_YEAR_SQL = _q("""
+SELECT c.code_departement, d.annee, count(*) AS sales_count,
+       CAST(sum(CAST(d.valeur_fonciere AS DECIMAL(28,6))) AS DOUBLE) AS transaction_volume,
+       median(d.prix_m2) AS median_price_m2
+FROM dated d LEFT JOIN dim_commune c ON d.commune_key = c.commune_key
+GROUP BY 1, 2""")
+
+RETENTION_FUNNEL_BY_RULE_SET_SQL = _q("""
+, ids AS (SELECT DISTINCT id_mutation FROM staged),
+per_rule AS (
+  SELECT r.rule_set, r.prix_m2_min, r.prix_m2_max, i.id_mutation,
+         (SELECT count(*) FROM staged s WHERE s.id_mutation = i.id_mutation
+            AND s.type_local IN ('Maison', 'Appartement') AND s.surface_reelle_bati > r.surface_bati_min) AS n,
+         (SELECT count(*) FROM staged s WHERE s.id_mutation = i.id_mutation
+            AND s.type_local IN ('Maison', 'Appartement') AND s.surface_reelle_bati > r.surface_bati_min
+            AND s.nature_mutation = 'Vente') AS n_sale,
+         (SELECT count(*) FROM staged s WHERE s.id_mutation = i.id_mutation
+            AND s.type_local IN ('Maison', 'Appartement') AND s.surface_reelle_bati > r.surface_bati_min
+            AND s.valeur_fonciere > 0) AS n_priced,
+         (SELECT max(s.valeur_fonciere / nullif(s.surface_reelle_bati, 0)) FROM staged s
+            WHERE s.id_mutation = i.id_mutation AND s.type_local IN ('Maison', 'Appartement')
+            AND s.surface_reelle_bati > r.surface_bati_min) AS prix_m2
+  FROM rule_sets r, ids i)
+SELECT rule_set, stage, count(*) AS transactions FROM (
+  SELECT rule_set, CASE WHEN n = 0 THEN 'no_dwelling_line' WHEN n >= 2 THEN 'several_dwelling_lines'
+              WHEN n_sale = 0 THEN 'not_a_sale' WHEN n_priced = 0 THEN 'price_missing_or_not_positive'
+              WHEN prix_m2 IS NULL OR prix_m2 < prix_m2_min THEN 'below_min_price_m2'
+              WHEN prix_m2 > prix_m2_max THEN 'above_max_price_m2' ELSE 'kept' END AS stage
+  FROM per_rule) GROUP BY 1, 2""")
+
 _RULES_FACT = """
 , rule_staged AS (
   SELECT r.rule_set, r.surface_bati_min, r.prix_m2_min, r.prix_m2_max, s.*
