@@ -36,8 +36,10 @@ from salegrain.functions.frames import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
-# Largest group, in values, whose median is taken inside a single task.
+# Largest group, in values, whose median is taken inside a single task; a
+# session can lower or raise it with this setting.
 IN_MEMORY_LIMIT = 1_000_000
+IN_MEMORY_LIMIT_CONF = "salegrain.median.inMemoryLimit"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,7 +48,7 @@ def _col(c: Column | str) -> Column:
 
 def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column | str],
                   partitions: int | None = None,
-                  in_memory_limit: int = IN_MEMORY_LIMIT) -> DataFrame:
+                  in_memory_limit: int | None = None) -> DataFrame:
     """Exact median of each value column per group of ``by``.
 
     Returns one row per group that has at least one non-NULL value among the
@@ -55,14 +57,17 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
     empty ``by`` the result has at most one row.
 
     The size of the largest group is counted first (one hash aggregate). When
-    no group holds more than ``in_memory_limit`` values, each group's values
-    fit comfortably in one task and Spark's own exact median is used;
+    no group holds more than ``in_memory_limit`` values (default: the session
+    setting ``salegrain.median.inMemoryLimit``, else 1,000,000), each group's
+    values fit comfortably in one task and Spark's own exact median is used;
     otherwise the distributed selection described above runs.
     """
     by = list(by)
     names = list(values)
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if in_memory_limit is None:
+        in_memory_limit = int(spark.conf.get(IN_MEMORY_LIMIT_CONF, str(IN_MEMORY_LIMIT)))
 
     if len(names) == 1:
         long = df.select(*by, F.lit(0).alias("_m"),

@@ -43,6 +43,18 @@ def retained_lines(lines: DataFrame, fact: DataFrame) -> DataFrame:
     return lines.join(fact.select("id_mutation"), "id_mutation", "left_semi")
 
 
+def line_totals_of_retained_sales(lines: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per retained sale: the sum of the prices on all its lines.
+
+    The lines are summed per sale id before the join (a hash aggregate,
+    combined map-side), so the join moves one row per sale instead of every
+    line.
+    """
+    per_sale = lines.groupBy("id_mutation").agg(
+        F.sum(F.col("valeur_fonciere").cast(MONEY)).alias("_v"))
+    return per_sale.join(fact.select("id_mutation"), "id_mutation", "left_semi")
+
+
 def _tagged_prices(lines_or_fact: DataFrame, tag: str) -> DataFrame:
     return lines_or_fact.select(F.lit(tag).alias("_src"),
                                 F.col("valeur_fonciere").cast(MONEY).alias("_v"))
@@ -50,8 +62,14 @@ def _tagged_prices(lines_or_fact: DataFrame, tag: str) -> DataFrame:
 
 def compare_totals(retained: DataFrame, fact: DataFrame) -> DataFrame:
     """One row: the naive line-level total of retained sales beside the
-    sale-level total. Both are NULL on an empty fact."""
-    both = _tagged_prices(retained, "naive").unionByName(_tagged_prices(fact, "correct"))
+    sale-level total. Both are NULL on an empty fact.
+
+    ``retained`` is either the retained lines or their per-sale sums from
+    :func:`line_totals_of_retained_sales`.
+    """
+    naive = (retained.select(F.lit("naive").alias("_src"), "_v") if "_v" in retained.columns
+             else _tagged_prices(retained, "naive"))
+    both = naive.unionByName(_tagged_prices(fact, "correct"))
     return both.agg(
         F.sum(F.when(F.col("_src") == "naive", F.col("_v"))).cast("double").alias("naive_total"),
         F.sum(F.when(F.col("_src") == "correct", F.col("_v"))).cast("double").alias("correct_total"))
@@ -60,9 +78,9 @@ def compare_totals(retained: DataFrame, fact: DataFrame) -> DataFrame:
 def dedup_effect(lines: DataFrame, fact: DataFrame) -> DataFrame:
     """One row: staged lines, sales, both totals and how much the naive total
     overstates the market, in percent."""
-    retained = retained_lines(lines, fact)
+    retained = line_totals_of_retained_sales(lines, fact)
     tagged = (lines.select(F.lit("line").alias("_src"), F.lit(None).cast(MONEY).alias("_v"))
-              .unionByName(_tagged_prices(retained, "naive"))
+              .unionByName(retained.select(F.lit("naive").alias("_src"), "_v"))
               .unionByName(_tagged_prices(fact, "correct")))
     totals = tagged.agg(
         F.count_if(F.col("_src") == "line").alias("staged_lines"),

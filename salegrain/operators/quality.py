@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salegrain.functions.frames import checked_broadcast
 from salegrain.rules import DEFAULT_RULES, DWELLING_TYPES, Rules
 
 FACT_NOT_NULL = ["mutation_key", "id_mutation", "date_key", "commune_key",
@@ -67,8 +66,10 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-NULL foreign key has no parent row."""
-    keys = checked_broadcast(parent.select(F.col(key).alias("_key")).distinct())
+    """Child rows whose non-NULL foreign key has no parent row. The join
+    strategy is left to adaptive execution, which broadcasts the parent keys
+    when their measured size is small."""
+    keys = parent.select(F.col(key).alias("_key")).distinct()
     return child.where(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("_key"), "left_anti")
 

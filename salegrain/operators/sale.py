@@ -148,7 +148,10 @@ def fct_mutation(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
                   .where(F.col("nb_locaux_batis") == 1)
                   .select("id_mutation"))
     candidates = with_unit_price(_single_line_sales(dwellings).where(_sale_ok()))
-    kept = candidates.where(in_price_bounds(rules)).join(single_ids, "id_mutation", "left_semi")
+    # Both sides are keyed by sale id and grow with the data: a shuffled hash
+    # join lets the two scans run side by side instead of one after the other.
+    kept = candidates.where(in_price_bounds(rules)).join(
+        single_ids.hint("shuffle_hash"), "id_mutation", "left_semi")
     return assign_keys(kept)
 
 

@@ -51,8 +51,9 @@ def build_star(spark: SparkSession, source: LandedSource, store: Store,
     for name, df in source.marts().items():
         store.write(version, name, df)
     stored = {n: store.read(f"{version}/{n}") for n in MARTS}
-    totals = joins.compare_totals(joins.retained_lines(source.lines, stored["fct_mutation"]),
-                                  stored["fct_mutation"])
+    totals = joins.compare_totals(
+        joins.line_totals_of_retained_sales(source.lines, stored["fct_mutation"]),
+        stored["fct_mutation"])
     store.write(version, QUALITY, quality.quality_report(stored, totals, rules).coalesce(1))
     manifest = store.commit(version, MARTS)
     report = store.read(f"{version}/{QUALITY}")

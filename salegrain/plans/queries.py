@@ -10,14 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salegrain.functions.frames import materialize
 from salegrain.operators import dimensions, joins, profiling, quality, reports, sale
 from salegrain.plans import build
-from salegrain.plans.source import LandedSource
+from salegrain.plans.source import LandedSource, UpdatedSource
 from salegrain.plans.store import Store
 from salegrain.rules import DEFAULT_RULES
 from salegrain.sources import landed
-from salegrain.sources.vintage import apply_vintage_update as merge_update
 from salegrain.streaming import maintained
 
 
@@ -116,7 +114,8 @@ def filter_unit_price(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_mutation(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "fct_mutation", "fct_mutation", _src(spark, folder).fact)
+    """The fact, as stored for the current version of the landed files."""
+    return _src(spark, folder).fact
 
 
 def retention_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,8 +123,9 @@ def retention_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_with_rules(spark: SparkSession, folder: str) -> DataFrame:
-    src = _src(spark, folder)
-    return materialize(sale.fct_mutation_for_rule_sets(src.lines, src.rule_sets), "rule-facts")
+    """The fact under every named rule set, stored once per version of the
+    landed files and rule table."""
+    return _src(spark, folder).rule_facts
 
 
 def retention_funnel_by_rule_set(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +148,8 @@ def commune_mergers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_commune(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "dim_commune", "dim_commune", _src(spark, folder).communes)
+    """The municipality dimension, as stored for the current landed files."""
+    return _src(spark, folder).communes
 
 
 def calendar_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,11 +157,13 @@ def calendar_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "dim_date", "dim_date", _src(spark, folder).dates)
+    """The calendar, as stored for the current landed files."""
+    return _src(spark, folder).dates
 
 
 def dim_type_bien(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "dim_type_bien", "dim_type_bien", _src(spark, folder).types)
+    """The property types, as stored for the current landed files."""
+    return _src(spark, folder).types
 
 
 # ---- joins and reconciliation ----------------------------------------------
@@ -177,7 +180,7 @@ def retained_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_totals(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return joins.compare_totals(joins.retained_lines(src.lines, src.fact), src.fact)
+    return joins.compare_totals(joins.line_totals_of_retained_sales(src.lines, src.fact), src.fact)
 
 
 def dedup_effect(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +196,7 @@ def _marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    totals = joins.compare_totals(joins.retained_lines(src.lines, src.fact), src.fact)
+    totals = joins.compare_totals(joins.line_totals_of_retained_sales(src.lines, src.fact), src.fact)
     return quality.quality_report(src.marts(), totals)
 
 
@@ -399,27 +402,16 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- later deliveries ------------------------------------------------------
 
-def _merged_lines(spark: SparkSession, folder: str) -> DataFrame:
-    src = _src(spark, folder)
-    current = src.table(landed.CURRENT_TABLE)
-    update = src.table(landed.UPDATE_TABLE)
-    return merge_update(current, update)
-
-
 def apply_vintage_update(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "merged_lines", "mutation_lines", _merged_lines(spark, folder))
+    """The current-layout lines with later deliveries merged in, as stored."""
+    return UpdatedSource(spark, folder).merged_lines
 
 
 def refresh_fact_after_update(spark: SparkSession, folder: str) -> DataFrame:
     """The star rebuilt over the merged current lines and the legacy lines;
-    returns the updated fact as stored."""
-    src, store = _src(spark, folder), _store(spark, folder)
-    merged = apply_vintage_update(spark, folder)
-    raw = landed.align_raw(landed.union_by_name(
-        [merged, src.table(landed.LEGACY_TABLE)]))
-    updated = LandedSource.from_raw(spark, folder, raw)
-    store.publish("star_updated", updated.marts())
-    return store.open_latest("star_updated", ["fct_mutation"])["fct_mutation"]
+    the four marts are stored, and the updated fact is returned."""
+    marts = UpdatedSource(spark, folder).marts()
+    return marts["fct_mutation"]
 
 
 # ---- streaming -------------------------------------------------------------

@@ -13,17 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salegrain.functions.frames import materialize
 from salegrain.operators import dimensions, sale, staging
+from salegrain.plans.store import Store
 from salegrain.rules import DEFAULT_RULES, Rules, rules_from_table
 from salegrain.sources import landed
+from salegrain.sources.vintage import apply_vintage_update
 
 
 class LandedSource:
     """The landed tables of one source folder."""
 
+    # Landed tables the raw lines are read from.
+    input_tables: tuple[str, ...] = (landed.CURRENT_TABLE, landed.LEGACY_TABLE)
+
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.rules = rules
+        self._given_raw = False
 
     @classmethod
     def from_raw(cls, spark: SparkSession, folder: str, raw: DataFrame,
@@ -32,6 +38,7 @@ class LandedSource:
         later delivery) instead of read from the folder."""
         src = cls(spark, folder, rules)
         src.__dict__["raw"] = raw
+        src._given_raw = True
         return src
 
     def path(self, table: str) -> str:
@@ -54,23 +61,56 @@ class LandedSource:
         """Staged lines (a view, never stored)."""
         return staging.stage_lines(self.raw)
 
+    @cached_property
+    def fingerprint(self) -> str | None:
+        """Digest of the landed files and the rules; None when the raw lines
+        were given rather than read from the folder."""
+        if self._given_raw:
+            return None
+        store = Store.for_source(self.spark, self.folder)
+        paths = [self.path(t) for t in self.input_tables]
+        r = self.rules
+        return f"{store.fingerprint(paths)}-{r.surface_bati_min:g}-{r.prix_m2_min:g}-{r.prix_m2_max:g}"
+
+    def _derived(self, name: str, build, extra_paths: tuple[str, ...] = ()) -> DataFrame:
+        """A table derived from the landed lines, stored once per version of
+        the landed files and reused by every later job on the same files."""
+        key = self.fingerprint
+        if key is None:
+            return materialize(build(), name)
+        store = Store.for_source(self.spark, self.folder)
+        if extra_paths:
+            key = f"{key}-{store.fingerprint(list(extra_paths))}"
+        group = f"derived/{name}-{key}"
+        if store.latest(group) is None:
+            store.publish(group, {name: build()})
+        return store.open_latest(group, [name])[name]
+
     @cached_property
     def fact(self) -> DataFrame:
-        """The sale fact, computed once and kept as a table in the checkpoint
-        folder: every measure and dimension of a job reads it from there."""
-        return materialize(sale.fct_mutation(self.lines, self.rules), "fact")
+        """The sale fact, stored once per version of the landed files: every
+        measure and dimension reads it instead of recomputing it."""
+        return self._derived("fct_mutation", lambda: sale.fct_mutation(self.lines, self.rules))
 
     @cached_property
     def communes(self) -> DataFrame:
-        return dimensions.dim_commune(self.lines)
+        """The municipality dimension, stored like the fact."""
+        return self._derived("dim_commune", lambda: dimensions.dim_commune(self.lines))
 
     @cached_property
     def dates(self) -> DataFrame:
-        return dimensions.dim_date(self.fact)
+        return self._derived("dim_date", lambda: dimensions.dim_date(self.fact))
 
     @cached_property
     def types(self) -> DataFrame:
-        return dimensions.dim_type_bien(self.fact)
+        return self._derived("dim_type_bien", lambda: dimensions.dim_type_bien(self.fact))
+
+    @cached_property
+    def rule_facts(self) -> DataFrame:
+        """The fact under every named rule set of the rule table."""
+        return self._derived(
+            "rule_facts", lambda: sale.fct_mutation_for_rule_sets(self.lines, self.rule_sets),
+            (self.path(landed.RULE_SETS_TABLE),))
 
     @cached_property
     def rule_sets(self) -> list[Rules]:
@@ -79,3 +119,23 @@ class LandedSource:
     def marts(self) -> dict[str, DataFrame]:
         return {"fct_mutation": self.fact, "dim_commune": self.communes,
                 "dim_date": self.dates, "dim_type_bien": self.types}
+
+
+class UpdatedSource(LandedSource):
+    """The landed lines after merging the later deliveries: the current-layout
+    lines with every re-sent sale replaced by its latest delivery, stacked
+    with the legacy-layout lines."""
+
+    input_tables = (landed.CURRENT_TABLE, landed.UPDATE_TABLE, landed.LEGACY_TABLE)
+
+    @cached_property
+    def merged_lines(self) -> DataFrame:
+        """The merged current-layout lines, stored once per version of the
+        landed and delivered files."""
+        return self._derived("merged_lines", lambda: apply_vintage_update(
+            self.table(landed.CURRENT_TABLE), self.table(landed.UPDATE_TABLE)))
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        return landed.align_raw(landed.union_by_name(
+            [self.merged_lines, self.table(landed.LEGACY_TABLE)]))

@@ -12,6 +12,7 @@ Folder retention is left to the storage's own lifecycle rules.
 from __future__ import annotations
 
 import datetime
+import hashlib
 import uuid
 from collections.abc import Mapping
 
@@ -63,6 +64,18 @@ class Store:
         return sorted(s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))
                       if s.isDirectory())
 
+    def fingerprint(self, paths: list[str]) -> str:
+        """A digest of the names, sizes and modification times of every file
+        under the given paths: it changes whenever an input file changes."""
+        parts = []
+        for p in sorted(paths):
+            fs, path = self._fs(p), self._path(p)
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                st = files.next()
+                parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
     def versions(self, group: str) -> list[str]:
         """Complete versions of a group, oldest first."""
         base = f"{self.root}/{group}"

@@ -28,3 +28,18 @@ def con(folder):
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_statement(spark, folder, con, job):
     assert_same_rows(getattr(queries, job)(spark, folder), con, statements()[job])
+
+
+MEDIAN_JOBS = ["median_by_year_type", "measures_by_commune_year", "gap_to_department_by_year",
+               "top_communes", "commune_yoy_change", "prior_year_by_month", "gap_to_own_department",
+               "commune_extremes", "index_by_type"]
+
+
+@pytest.mark.parametrize("job", MEDIAN_JOBS)
+def test_distributed_medians_match_statement(spark, data_dir, job):
+    folder = os.path.join(data_dir, "sf0.01")
+    spark.conf.set("salegrain.median.inMemoryLimit", "0")
+    try:
+        assert_same_rows(getattr(queries, job)(spark, folder), duckdb_over(folder), statements()[job])
+    finally:
+        spark.conf.unset("salegrain.median.inMemoryLimit")
