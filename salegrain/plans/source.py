@@ -83,7 +83,7 @@ class LandedSource:
             key = f"{key}-{store.fingerprint(list(extra_paths))}"
         group = f"derived/{name}-{key}"
         if store.latest(group) is None:
-            store.publish(group, {name: build()})
+            store.publish(group, {name: build()}, count_rows=False)
         return store.open_latest(group, [name])[name]
 
     @cached_property

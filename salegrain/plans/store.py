@@ -98,21 +98,26 @@ class Store:
         return path
 
     def commit(self, version: str, names: list[str], fmt: str = "parquet",
-               options: Mapping[str, str] | None = None, suffix: str = "") -> DataFrame:
-        """Publish a version: count what was written and write the manifest
-        last. Returns the manifest (table_name, row_count, bytes)."""
-        manifest = self.measure(version, names, fmt, options, suffix)
+               options: Mapping[str, str] | None = None, suffix: str = "",
+               count_rows: bool = True) -> DataFrame:
+        """Publish a version: count what was written (unless ``count_rows`` is
+        off, for internal tables) and write the manifest last. Returns the
+        manifest (table_name, row_count, bytes)."""
+        if count_rows:
+            manifest = self.measure(version, names, fmt, options, suffix)
+        else:
+            manifest = self.spark.createDataFrame([(n, None, None) for n in names], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").json(f"{version}/{MANIFEST}")
         return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{version}/{MANIFEST}")
 
     def publish(self, group: str, tables: Mapping[str, DataFrame], fmt: str = "parquet",
-                options: Mapping[str, str] | None = None,
-                suffix: str = "") -> tuple[str, DataFrame]:
+                options: Mapping[str, str] | None = None, suffix: str = "",
+                count_rows: bool = True) -> tuple[str, DataFrame]:
         """Write tables into a new version of ``group`` and commit it."""
         version = self.begin(group)
         for name, df in tables.items():
             self.write(version, name, df, fmt, options, suffix)
-        return version, self.commit(version, list(tables), fmt, options, suffix)
+        return version, self.commit(version, list(tables), fmt, options, suffix, count_rows)
 
     def measure(self, folder: str, names: list[str], fmt: str = "parquet",
                 options: Mapping[str, str] | None = None, suffix: str = "") -> DataFrame:

@@ -15,7 +15,9 @@ Both jobs follow the same pattern:
    same rows again and readers use one complete attempt per batch.
 4. The current table is the newest change per key, filtered and shaped as
    the batch job shapes it. A sale that gains a second dwelling line later
-   gets a newer change with a count of two and leaves the fact.
+   gets a newer change with a count of two and leaves the fact. Snapshots of
+   the newest change per key are written every so many batches, so resolving
+   reads one snapshot and the batches after it.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from salegrain.operators import dimensions, sale
 from salegrain.operators.staging import stage_lines
-from salegrain.plans.store import Store
+from salegrain.plans.store import Store, new_version_id
 from salegrain.rules import DEFAULT_RULES, Rules
 from salegrain.session import checkpoint_dir, source_namespace
 from salegrain.sources.landed import align_raw, union_by_name
@@ -53,12 +55,15 @@ def stream_landed_tables(spark: SparkSession, folder: str, tables: Sequence[str]
 
 
 class ChangeLog:
-    """Append-only log of per-key changes, one folder per micro-batch."""
+    """Append-only log of per-key changes, one folder per micro-batch, with
+    periodic snapshots of the newest change per key so that resolving the
+    current table never rereads the whole history."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 20):
         self.spark = spark
         self.path = path.rstrip("/")
         self.store = Store(spark, self.path)
+        self.snapshot_every = snapshot_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         group = f"batch={batch_id:012d}"
@@ -67,28 +72,62 @@ class ChangeLog:
         attempt = f"{self.path}/{group}/attempt-{uuid.uuid4().hex}"
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
          .write.mode("errorifexists").parquet(f"{attempt}/changes"))
-        self.store.commit(attempt, ["changes"])
+        self.store.commit(attempt, ["changes"], count_rows=False)
 
-    def read(self, schema) -> DataFrame:
-        """Every committed batch, one attempt each."""
-        paths = []
+    def _batches(self) -> list[tuple[int, str]]:
+        out = []
         for group in self.store._children(self.path):
+            if not group.startswith("batch="):
+                continue
             done = self.store.versions(group)
             if done:
-                paths.append(f"{self.path}/{group}/{done[0]}/changes")
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
-
-
-def newest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The latest change of each key (keys may be NULL)."""
+                out.append((int(group.split("=")[1]), f"{self.path}/{group}/{done[0]}/changes"))
+        return out
+
+    def current(self, schema, keys: Sequence[str]) -> DataFrame:
+        """The newest change of every key: the latest snapshot plus the
+        batches committed after it. Writes a new snapshot when many batches
+        have accumulated since the last one."""
+        snap = self.store.latest("snapshots")
+        upto = -1
+        frames = []
+        if snap is not None:
+            upto = int(snap.rsplit("upto=", 1)[1])
+            frames.append(self.spark.read.parquet(f"{snap}/changes"))
+        newer = [(b, p) for b, p in self._batches() if b > upto]
+        if newer:
+            frames.append(self.spark.read.parquet(*[p for _, p in newer]))
+        if not frames:
+            return self.spark.createDataFrame([], schema).drop(BATCH_COLUMN)
+        changes = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+        latest = _newest(changes, keys)
+        if len(newer) >= self.snapshot_every:
+            last = max(b for b, _ in newer)
+            version = f"{self.path}/snapshots/{new_version_id()}-upto={last}"
+            latest.write.mode("errorifexists").parquet(f"{version}/changes")
+            self.store.commit(version, ["changes"], count_rows=False)
+            latest = self.spark.read.parquet(f"{version}/changes")
+        return latest.drop(BATCH_COLUMN)
+
+
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The latest change of each key (keys may be NULL), batch id kept."""
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
     return (changes.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank", BATCH_COLUMN))
+            .where(F.col("_rank") == 1).drop("_rank"))
+
+
+# State of very many keys (one per sale id) belongs in RocksDB on local disk
+# rather than in executor memory; a session that names a provider keeps it.
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 def _run(aggregated: DataFrame, log: ChangeLog, checkpoint: str) -> None:
+    spark = aggregated.sparkSession
+    if spark.conf.get(STATE_PROVIDER_CONF, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
     query = (aggregated.writeStream.outputMode("update")
              .foreachBatch(log.write_batch)
              .option("checkpointLocation", checkpoint)
@@ -112,15 +151,16 @@ SALE_STATE_SCHEMA = (
 
 
 def maintain_fact(spark: SparkSession, folder: str, tables: Sequence[str],
-                  rules: Rules = DEFAULT_RULES, name: str = "fact_stream") -> DataFrame:
+                  rules: Rules = DEFAULT_RULES, name: str = "fact_stream",
+                  snapshot_every: int = 20) -> DataFrame:
     """Consume all available landed lines into the per-sale state, then
     return the current fact resolved from the change log."""
     ckpt, out = _locations(spark, folder, name)
     lines = stage_lines(stream_landed_tables(spark, folder, tables))
     per_sale = sale.collapse_to_sale(sale.filter_dwellings(lines, rules))
-    log = ChangeLog(spark, f"{out}/changes")
+    log = ChangeLog(spark, f"{out}/changes", snapshot_every)
     _run(per_sale, log, ckpt)
-    current = newest_per_key(log.read(SALE_STATE_SCHEMA), ["id_mutation"])
+    current = log.current(SALE_STATE_SCHEMA, ["id_mutation"])
     eligible = sale.with_unit_price(sale.filter_eligible_sales(current))
     return sale.assign_keys(sale.filter_unit_price(eligible, rules))
 
@@ -139,8 +179,8 @@ def maintain_communes(spark: SparkSession, folder: str, tables: Sequence[str],
     variants = dimensions.commune_variants(lines)
     log = ChangeLog(spark, f"{out}/changes")
     _run(variants, log, ckpt)
-    current = newest_per_key(log.read(VARIANT_STATE_SCHEMA),
-                             ["code_commune", "nom_commune", "code_departement",
-                              "ancien_code_commune"])
+    current = log.current(VARIANT_STATE_SCHEMA,
+                          ["code_commune", "nom_commune", "code_departement",
+                           "ancien_code_commune"])
     return dimensions.dim_commune_from_variants(current)
 

@@ -42,7 +42,7 @@ def test_stream_fact_equals_batch_fact_after_late_lines(spark, scratch):
     assert "m01" in {r.id_mutation for r in after_first.collect()}
 
     _land(folder, "part_b", second)
-    fact = maintained.maintain_fact(spark, folder, ["part_*"], name="fact")
+    fact = maintained.maintain_fact(spark, folder, ["part_*"], name="fact", snapshot_every=1)
     expected = _batch_fact(spark, first + second)
     assert sorted(fact.collect()) == sorted(expected.collect())
     assert "m01" not in {r.id_mutation for r in fact.collect()}
