@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salegrain.functions.frames import checked_broadcast
+from salegrain.functions.frames import checked_broadcast, join_on_keys
 from salegrain.sources.landed import STAGING_INPUT_COLUMNS
 
 UNBUILT_LABEL = "(non bâti)"
@@ -32,11 +32,18 @@ def missing_columns(spark: SparkSession, layouts: Mapping[str, DataFrame],
 
 def profile_volume(raw: DataFrame) -> DataFrame:
     """Lines, distinct sale ids, first and last date compared as text, and
-    lines per sale."""
-    v = raw.agg(F.count(F.lit(1)).alias("lines"),
-                F.count_distinct("id_mutation").alias("mutations"),
-                F.min("date_mutation").alias("first_date"),
-                F.max("date_mutation").alias("last_date"))
+    lines per sale.
+
+    The text range is an ungrouped aggregate (no sort) and the distinct ids
+    a hash aggregate on the id; computing them apart keeps the text minimum
+    and maximum from turning the id grouping into a sort of every line.
+    """
+    texts = raw.agg(F.count(F.lit(1)).alias("lines"),
+                    F.min("date_mutation").alias("first_date"),
+                    F.max("date_mutation").alias("last_date"))
+    ids = (raw.where(F.col("id_mutation").isNotNull()).select("id_mutation").distinct()
+           .agg(F.count(F.lit(1)).alias("mutations")))
+    v = join_on_keys(texts, ids, [])
     return v.select("lines", "mutations", "first_date", "last_date",
                     (F.col("lines") / F.greatest(F.col("mutations"), F.lit(1))).cast("double")
                     .alias("lines_per_mutation"))

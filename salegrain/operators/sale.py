@@ -167,14 +167,14 @@ def fct_mutation_for_rule_sets(lines: DataFrame, rule_sets: Sequence[Rules]) ->
     rule_sets = list(rule_sets)
     if not rule_sets:
         raise ValueError("no rule set given")
-    houses = lines.where(F.col("type_local").isin(*DWELLING_TYPES))
-    counts = houses.groupBy("id_mutation").agg(*[
+    typed = lines.where(F.col("type_local").isin(*DWELLING_TYPES))
+    counts = typed.groupBy("id_mutation").agg(*[
         F.count_if(F.col("surface_reelle_bati") > F.lit(r.surface_bati_min)).alias(f"_n{i}")
         for i, r in enumerate(rule_sets)])
-    candidates = with_unit_price(_single_line_sales(houses).where(_sale_ok()))
+    candidates = with_unit_price(_single_line_sales(typed).where(_sale_ok()))
     lower = min(r.surface_bati_min for r in rule_sets)
     candidates = candidates.where(F.col("surface_bati") > F.lit(lower))
-    joined = candidates.join(counts, "id_mutation")
+    joined = candidates.join(counts.hint("shuffle_hash"), "id_mutation")
     tags = F.array(*[
         F.when((F.col(f"_n{i}") == 1)
                & (F.col("surface_bati") > F.lit(r.surface_bati_min))
