@@ -1,9 +1,10 @@
 """The warehouse jobs: build the star, check it, report on it, publish it.
 
 ``build_star`` is the nightly build. It stages the landed lines (a view,
-never stored), builds the four marts, writes them into a new version of the
-star, runs the 24 data tests on the stored marts, and publishes the version
-with its test report. Readers (``control_figures``, the exports) open the
+never stored), builds the four marts (each stored once per version of the
+landed files), runs the 24 data tests on the stored marts, and publishes a
+new version of the star: its manifest, written last, names the four marts
+and sits beside the test report. Readers (``control_figures``, the exports) open the
 newest published version read-only and never rebuild anything.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from salegrain.operators import joins, quality, reports
 from salegrain.operators.staging import rejected_values, staging_rejects
 from salegrain.plans.source import LandedSource
-from salegrain.plans.store import MissingOutput, Store
+from salegrain.plans.store import MANIFEST_COLUMNS, MissingOutput, Store
 from salegrain.rules import DEFAULT_RULES, Rules
 
 log = logging.getLogger(__name__)
@@ -48,14 +49,19 @@ def build_star(spark: SparkSession, source: LandedSource, store: Store,
     always covers every test.
     """
     version = store.begin(STAR)
-    for name, df in source.marts().items():
-        store.write(version, name, df)
-    stored = {n: store.read(f"{version}/{n}") for n in MARTS}
+    marts = source.marts()
+    # Marts the source already stored for this version of the landed files
+    # are referenced, not copied; any other mart is written into the build.
+    refs = {n: source.stored_paths[n] for n in MARTS if n in source.stored_paths}
+    for name, df in marts.items():
+        if name not in refs:
+            store.write(version, name, df)
+    stored = {n: store.read(refs.get(n, f"{version}/{n}")) for n in MARTS}
     totals = joins.compare_totals(
         joins.line_totals_of_retained_sales(source.lines, stored["fct_mutation"]),
         stored["fct_mutation"])
     store.write(version, QUALITY, quality.quality_report(stored, totals, rules).coalesce(1))
-    manifest = store.commit(version, MARTS)
+    manifest = store.commit(version, MARTS, refs=refs)
     report = store.read(f"{version}/{QUALITY}")
     failing = report.where(~F.col("passed")).collect()
     for row in failing:
@@ -124,7 +130,7 @@ def export_manifest(store: Store, fmt: tuple = PARQUET_EXPORT) -> DataFrame:
         raise MissingOutput(f"no export '{group}' under {store.root}")
     names = [n[: -len(suffix)] if suffix and n.endswith(suffix) else n
              for n in store.tables_in(folder)]
-    return store.measure(folder, names, kind, options, suffix)
+    return store.measure(folder, names, kind, options, suffix).select(*MANIFEST_COLUMNS)
 
 
 def quarantine_rejects(source: LandedSource, store: Store) -> DataFrame:

@@ -30,6 +30,7 @@ class LandedSource:
         self.folder = folder.rstrip("/")
         self.rules = rules
         self._given_raw = False
+        self.stored_paths: dict[str, str] = {}
 
     @classmethod
     def from_raw(cls, spark: SparkSession, folder: str, raw: DataFrame,
@@ -84,7 +85,9 @@ class LandedSource:
         group = f"derived/{name}-{key}"
         if store.latest(group) is None:
             store.publish(group, {name: build()}, count_rows=False)
-        return store.open_latest(group, [name])[name]
+        version = store.latest(group)
+        self.stored_paths[name] = store.table_paths(version)[name]
+        return store.read(self.stored_paths[name])
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from salegrain.session import source_namespace, warehouse_dir
 
 MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "table_name string, row_count bigint, bytes bigint"
+MANIFEST_SCHEMA = "table_name string, row_count bigint, bytes bigint, path string"
+MANIFEST_COLUMNS = ["table_name", "row_count", "bytes"]
 
 
 class MissingOutput(RuntimeError):
@@ -99,17 +100,29 @@ class Store:
 
     def commit(self, version: str, names: list[str], fmt: str = "parquet",
                options: Mapping[str, str] | None = None, suffix: str = "",
-               count_rows: bool = True) -> DataFrame:
+               count_rows: bool = True, refs: Mapping[str, str] | None = None) -> DataFrame:
         """Publish a version: count what was written (unless ``count_rows`` is
-        off, for internal tables) and write the manifest last. Returns the
-        manifest (table_name, row_count, bytes)."""
+        off, for internal tables) and write the manifest last. ``refs`` names
+        tables of the version that already live, immutable, in another
+        published folder; the manifest points at them instead of a copy.
+        Returns the manifest (table_name, row_count, bytes)."""
+        refs = dict(refs or {})
+        paths = {n: refs.get(n, f"{version}/{n}{suffix}") for n in names}
         if count_rows:
-            manifest = self.measure(version, names, fmt, options, suffix)
+            manifest = self.measure(version, names, fmt, options, suffix, paths)
         else:
-            manifest = self.spark.createDataFrame([(n, None, None) for n in names], MANIFEST_SCHEMA)
+            manifest = self.spark.createDataFrame(
+                [(n, None, None, paths[n]) for n in names], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").json(f"{version}/{MANIFEST}")
+        return self._read_manifest(version).select(*MANIFEST_COLUMNS)
+
+    def _read_manifest(self, version: str) -> DataFrame:
         return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{version}/{MANIFEST}")
 
+    def table_paths(self, version: str) -> dict[str, str]:
+        """Where each table of a committed version lives."""
+        return {r.table_name: r.path for r in self._read_manifest(version).collect()}
+
     def publish(self, group: str, tables: Mapping[str, DataFrame], fmt: str = "parquet",
                 options: Mapping[str, str] | None = None, suffix: str = "",
                 count_rows: bool = True) -> tuple[str, DataFrame]:
@@ -120,14 +133,15 @@ class Store:
         return version, self.commit(version, list(tables), fmt, options, suffix, count_rows)
 
     def measure(self, folder: str, names: list[str], fmt: str = "parquet",
-                options: Mapping[str, str] | None = None, suffix: str = "") -> DataFrame:
+                options: Mapping[str, str] | None = None, suffix: str = "",
+                paths: Mapping[str, str] | None = None) -> DataFrame:
         """Rows (read back from the files) and bytes of each named table."""
         rows = []
         for name in names:
-            path = f"{folder}/{name}{suffix}"
+            path = (paths or {}).get(name, f"{folder}/{name}{suffix}")
             n = self.read(path, fmt, options).count()
             size = int(self._fs(path).getContentSummary(self._path(path)).getLength())
-            rows.append((name, n, size))
+            rows.append((name, n, size, path))
         return self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
     def tables_in(self, folder: str) -> list[str]:
@@ -146,10 +160,11 @@ class Store:
         folder = self.latest(group)
         if folder is None:
             raise MissingOutput(f"no complete '{group}' under {self.root}: build it first")
-        return {n: self.read(f"{folder}/{n}", fmt) for n in names}
+        paths = self.table_paths(folder)
+        return {n: self.read(paths.get(n) or f"{folder}/{n}", fmt) for n in names}
 
     def manifest(self, group: str) -> DataFrame:
         folder = self.latest(group)
         if folder is None:
             raise MissingOutput(f"no complete '{group}' under {self.root}")
-        return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}")
+        return self._read_manifest(folder).select(*MANIFEST_COLUMNS)
