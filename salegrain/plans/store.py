@@ -2,7 +2,7 @@
 
 A table (or a set of tables built together, such as the four marts) is
 written into a fresh version folder and becomes visible only once its
-``_manifest`` is written last. Readers always open the newest complete
+``_manifest.json`` is written last. Readers always open the newest complete
 version, so a job stopped midway leaves at worst an incomplete folder that
 nobody reads, and a rerun simply publishes a newer version: no reader ever
 sees a mix of two builds, and no earlier output is deleted or overwritten.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import json
 import uuid
 from collections.abc import Mapping
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salegrain.session import source_namespace, warehouse_dir
 
-MANIFEST = "_manifest"
+MANIFEST = "_manifest.json"
 MANIFEST_SCHEMA = "table_name string, row_count bigint, bytes bigint, path string"
 MANIFEST_COLUMNS = ["table_name", "row_count", "bytes"]
 
@@ -80,8 +81,7 @@ class Store:
     def versions(self, group: str) -> list[str]:
         """Complete versions of a group, oldest first."""
         base = f"{self.root}/{group}"
-        return [v for v in self._children(base)
-                if self._exists(f"{base}/{v}/{MANIFEST}/_SUCCESS")]
+        return [v for v in self._children(base) if self._exists(f"{base}/{v}/{MANIFEST}")]
 
     def latest(self, group: str) -> str | None:
         found = self.versions(group)
@@ -109,19 +109,45 @@ class Store:
         refs = dict(refs or {})
         paths = {n: refs.get(n, f"{version}/{n}{suffix}") for n in names}
         if count_rows:
-            manifest = self.measure(version, names, fmt, options, suffix, paths)
+            entries = self._measure_entries(version, names, fmt, options, suffix, paths)
         else:
-            manifest = self.spark.createDataFrame(
-                [(n, None, None, paths[n]) for n in names], MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("errorifexists").json(f"{version}/{MANIFEST}")
-        return self._read_manifest(version).select(*MANIFEST_COLUMNS)
+            entries = [{"table_name": n, "row_count": None, "bytes": None, "path": paths[n]}
+                       for n in names]
+        self._write_small_file(f"{version}/{MANIFEST}",
+                               "\n".join(json.dumps(e) for e in entries) + "\n")
+        return self._manifest_frame(entries).select(*MANIFEST_COLUMNS)
+
+    def _manifest_frame(self, entries: list[dict]) -> DataFrame:
+        rows = [(e["table_name"], e["row_count"], e["bytes"], e["path"]) for e in entries]
+        return self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
-    def _read_manifest(self, version: str) -> DataFrame:
-        return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{version}/{MANIFEST}")
+    def _read_manifest(self, version: str) -> list[dict]:
+        text = self._read_small_file(f"{version}/{MANIFEST}")
+        return [json.loads(line) for line in text.splitlines() if line.strip()]
 
     def table_paths(self, version: str) -> dict[str, str]:
         """Where each table of a committed version lives."""
-        return {r.table_name: r.path for r in self._read_manifest(version).collect()}
+        return {e["table_name"]: e["path"] for e in self._read_manifest(version)}
+
+    def _write_small_file(self, path: str, text: str) -> None:
+        """Create a small file whole: written under a temporary name, then
+        renamed, so readers see either no file or the complete file."""
+        tmp = f"{path}.{uuid.uuid4().hex}.tmp"
+        fs = self._fs(tmp)
+        out = fs.create(self._path(tmp), False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(self._path(tmp), self._path(path)):
+            raise OSError(f"could not publish {path}")
+
+    def _read_small_file(self, path: str) -> str:
+        stream = self._fs(path).open(self._path(path))
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
     def publish(self, group: str, tables: Mapping[str, DataFrame], fmt: str = "parquet",
                 options: Mapping[str, str] | None = None, suffix: str = "",
@@ -136,13 +162,18 @@ class Store:
                 options: Mapping[str, str] | None = None, suffix: str = "",
                 paths: Mapping[str, str] | None = None) -> DataFrame:
         """Rows (read back from the files) and bytes of each named table."""
-        rows = []
+        return self._manifest_frame(self._measure_entries(folder, names, fmt, options, suffix, paths))
+
+    def _measure_entries(self, folder: str, names: list[str], fmt: str,
+                         options: Mapping[str, str] | None, suffix: str,
+                         paths: Mapping[str, str] | None) -> list[dict]:
+        entries = []
         for name in names:
             path = (paths or {}).get(name, f"{folder}/{name}{suffix}")
             n = self.read(path, fmt, options).count()
             size = int(self._fs(path).getContentSummary(self._path(path)).getLength())
-            rows.append((name, n, size, path))
-        return self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
+            entries.append({"table_name": name, "row_count": n, "bytes": size, "path": path})
+        return entries
 
     def tables_in(self, folder: str) -> list[str]:
         """Names of the table folders inside a version folder."""
@@ -167,4 +198,4 @@ class Store:
         folder = self.latest(group)
         if folder is None:
             raise MissingOutput(f"no complete '{group}' under {self.root}")
-        return self._read_manifest(folder).select(*MANIFEST_COLUMNS)
+        return self._manifest_frame(self._read_manifest(folder)).select(*MANIFEST_COLUMNS)
