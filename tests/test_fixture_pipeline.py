@@ -249,3 +249,25 @@ def test_retention_funnel_explains_every_transaction(spark):
     assert stages == {"kept": 6, "no_dwelling_line": 2, "several_dwelling_lines": 1,
                       "not_a_sale": 1, "price_missing_or_not_positive": 2,
                       "below_min_price_m2": 1, "above_max_price_m2": 1}
+
+
+def test_measure_context_filters(spark):
+    lines, fact, marts = _star(spark)
+    star = joins.star_join(fact, marts["dim_date"], marts["dim_commune"], marts["dim_type_bien"])
+    # The base year's median ignores the date filter that selects 2024.
+    idx = measures.index_base_100(star, 2023, [], {"annee": [2024]}).collect()
+    assert [(r.annee, round(r.index_100, 5)) for r in idx] == [(2024, 129.99974)]
+    # The benchmark of all municipalities ignores the municipality filter.
+    gap = measures.gap_to_benchmark(star, ["commune_key"], [], {"commune_key": ["31001"]}).collect()
+    assert len(gap) == 1 and gap[0].gap == pytest.approx(0.090911, abs=1e-6)
+    # Filters on other dimensions apply to both sides.
+    flats = measures.gap_to_benchmark(star, ["commune_key"], [], {"libelle": ["Appartement"]})
+    assert _by(flats, "commune_key", "benchmark_median") == {"31001": 4000.0, "31002": 4000.0}
+    # House sales replace the label filter; the sales count keeps it.
+    share = measures.house_share(star, [], {"libelle": ["Appartement"]}).collect()[0]
+    assert (share.sales_count, share.house_sales) == (3, 3)
+    # Prior year under a year filter still reads the year before.
+    prior = measures.median_price_m2_prior_year(star, [], {"annee": [2024]}).collect()
+    assert [(r.annee, r.prior_median_price_m2) for r in prior] == [(2024, 2500.005)]
+    # NULL among the allowed values admits NULL keys.
+    assert measures.restrict(fact, {"commune_key": [None, "31001"]}).count() == 3
