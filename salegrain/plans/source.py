@@ -7,7 +7,9 @@ the exchange instead of recomputing it).
 
 from __future__ import annotations
 
-from functools import cached_property
+import hashlib
+from functools import cached_property, lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,18 @@ from salegrain.sources import landed
 from salegrain.sources.vintage import apply_vintage_update
 
 
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """A digest of this package's source: a stored table built by another
+    version of the code is never reused."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(str(path.relative_to(root)).encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:10]
+
+
 class LandedSource:
     """The landed tables of one source folder."""
 
@@ -71,7 +85,8 @@ class LandedSource:
         store = Store.for_source(self.spark, self.folder)
         paths = [self.path(t) for t in self.input_tables]
         r = self.rules
-        return f"{store.fingerprint(paths)}-{r.surface_bati_min:g}-{r.prix_m2_min:g}-{r.prix_m2_max:g}"
+        rules = f"{r.surface_bati_min:g}-{r.prix_m2_min:g}-{r.prix_m2_max:g}"
+        return f"{store.fingerprint(paths)}-{rules}-{code_fingerprint()}"
 
     def _derived(self, name: str, build, extra_paths: tuple[str, ...] = ()) -> DataFrame:
         """A table derived from the landed lines, stored once per version of
