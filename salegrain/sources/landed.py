@@ -92,28 +92,81 @@ def landed_layouts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
             for t in (CURRENT_TABLE, LEGACY_TABLE)}
 
 
+# Above this many files, headers are found by one distributed pass over the
+# text instead of opening each file's first line from the driver.
+HEADER_PROBE_MAX_FILES = 10_000
+
+
+def _data_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Every data file under the given paths (hidden and marker files skipped)."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    found = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        for status in fs.globStatus(path) or []:
+            it = fs.listFiles(status.getPath(), True)
+            while it.hasNext():
+                f = it.next().getPath()
+                if not f.getName().startswith(("_", ".")):
+                    found.append(f.toString())
+    return sorted(found)
+
+
+def _first_lines(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
+    """The first line of each file, decompressed by the codec its name implies."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    out = {}
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        raw = path.getFileSystem(conf).open(path)
+        codec = codecs.getCodec(path)
+        stream = codec.createInputStream(raw) if codec is not None else raw
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        try:
+            line = reader.readLine()
+        finally:
+            reader.close()
+        if line:
+            out[name] = line.lstrip("\ufeff")
+    return out
+
+
+def _headers_by_scan(spark: SparkSession, paths: Sequence[str], id_column: str) -> dict[str, str]:
+    text = spark.read.text(list(paths)).select("value", F.col("_metadata.file_path").alias("file"))
+    rows = (text.where(F.col("value").startswith(id_column)
+                       | F.col("value").contains("," + id_column)
+                       | F.col("value").startswith('"' + id_column))
+            .groupBy("file").agg(F.min("value").alias("header"))
+            .collect())
+    return {r.file: r.header for r in rows}
+
+
 def scan_raw_csv(spark: SparkSession, paths: str | Sequence[str],
                  id_column: str = "id_mutation") -> DataFrame:
     """Read landed CSV files (plain or gzipped) as text, aligned by name.
 
     Files with different header lines must not be read together, because a
-    CSV read binds columns by position. The header of every file is found in
-    one distributed pass (lines naming the id column, with their file path);
-    files are then grouped by header and each group is read once.
+    CSV read binds columns by position. The header of each file is its first
+    line, read from the driver (a few bytes per file); for very many files
+    the headers are found in one distributed pass instead. Files are then
+    grouped by header and each group is read once. A file whose first line
+    does not name the id column is not a landed file and is skipped.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    text = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"))
-    headers = (text.where(F.col("value").contains(id_column))
-               .where(F.col("value").startswith(id_column)
-                      | F.col("value").contains("," + id_column)
-                      | F.col("value").startswith('"' + id_column))
-               .groupBy("file").agg(F.min("value").alias("header"))
-               .collect())
+    files = _data_files(spark, paths)
+    if len(files) <= HEADER_PROBE_MAX_FILES:
+        headers = {f: h for f, h in _first_lines(spark, files).items() if id_column in h}
+    else:
+        headers = _headers_by_scan(spark, paths, id_column)
     if not headers:
         raise FileNotFoundError(f"no landed CSV with a header found in {paths}")
     by_header: dict[str, list[str]] = {}
-    for row in headers:
-        by_header.setdefault(row.header, []).append(row.file)
+    for file, header in headers.items():
+        by_header.setdefault(header, []).append(file)
     frames = [spark.read.options(header=True, inferSchema=False, escape='"',
                                  multiLine=False).csv(sorted(files))
               for _, files in sorted(by_header.items())]
