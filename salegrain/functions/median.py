@@ -88,16 +88,7 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
         middle = long.groupBy(*by, "_m").agg(F.median("_v").alias("_med"))
         return _widen(middle, by, names)
 
-    order = [*by, "_m", "_v"]
-    ordered = (long.repartitionByRange(n_parts, *order)
-               .sortWithinPartitions(*order)
-               .withColumn("_rid", F.monotonically_increasing_id()))
-    ordered = ordered.select(
-        *by, "_m", "_v",
-        F.shiftright("_rid", _POSITION_BITS).alias("_pid"),
-        (F.col("_rid") - F.shiftleft(F.shiftright("_rid", _POSITION_BITS),
-                                     _POSITION_BITS)).alias("_pos"))
-    ordered = materialize(ordered, "sorted-values")
+    ordered = sorted_with_positions(long, [*by, "_m", "_v"], n_parts)
 
     # One row per partition: how many rows come before it in the global order.
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
@@ -122,6 +113,21 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
     return _widen(middle, by, names)
 
 
+def sorted_with_positions(df: DataFrame, order: Sequence[str], partitions: int) -> DataFrame:
+    """The rows range-partitioned and sorted by ``order``, each with its
+    partition (_pid) and position inside it (_pos), written once to the
+    checkpoint folder and read back so the positions never change."""
+    ordered = (df.repartitionByRange(partitions, *order)
+               .sortWithinPartitions(*order)
+               .withColumn("_rid", F.monotonically_increasing_id()))
+    ordered = ordered.select(
+        *df.columns,
+        F.shiftright("_rid", _POSITION_BITS).alias("_pid"),
+        (F.col("_rid") - F.shiftleft(F.shiftright("_rid", _POSITION_BITS),
+                                     _POSITION_BITS)).alias("_pos"))
+    return materialize(ordered, "sorted-values")
+
+
 def _widen(middle: DataFrame, by: list[str], names: list[str]) -> DataFrame:
     """One column per measure from (group, measure number, median) rows."""
     if len(names) == 1:

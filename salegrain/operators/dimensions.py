@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from salegrain.rules import FLAT, HOUSE
 
-COMMUNE_COLUMNS = [
+# Column order of each dimension table.
+DIM_COMMUNE_COLUMNS = [
     "commune_key", "code_commune", "nom_commune", "code_departement",
     "premiere_mutation", "derniere_mutation", "nb_lignes_source",
     "nb_anciennes_communes", "issue_de_fusion",
 ]
 
-DATE_COLUMNS = [
+DIM_DATE_COLUMNS = [
     "date_key", "date", "annee", "trimestre", "mois", "nom_mois",
     "jour_du_mois", "jour_semaine", "est_week_end", "annee_mois",
     "annee_trimestre",
 ]
 
-TYPE_COLUMNS = ["type_bien_key", "libelle", "ordre_affichage"]
+DIM_TYPE_COLUMNS = ["type_bien_key", "libelle", "ordre_affichage"]
 
 
 def _former_code():
@@ -98,7 +99,7 @@ def dim_commune_from_variants(variants: DataFrame) -> DataFrame:
         "code_departement", "premiere_mutation", "derniere_mutation",
         F.col("nb_lignes_source").cast("long").alias("nb_lignes_source"),
         F.col("nb_anciennes_communes").cast("long").alias("nb_anciennes_communes"),
-        (F.col("nb_anciennes_communes") > 0).alias("issue_de_fusion"))
+        (F.col("nb_anciennes_communes") > 0).alias("issue_de_fusion")).select(*DIM_COMMUNE_COLUMNS)
 
 
 def calendar_bounds(fact: DataFrame, date_col: str = "date_key") -> DataFrame:
@@ -136,7 +137,7 @@ def calendar_attributes(spine: DataFrame, day: str = "jour") -> DataFrame:
 
 def dim_date(fact: DataFrame) -> DataFrame:
     """Gap-free daily calendar over the whole years the fact's dates span."""
-    return calendar_attributes(date_spine(calendar_bounds(fact)))
+    return calendar_attributes(date_spine(calendar_bounds(fact))).select(*DIM_DATE_COLUMNS)
 
 
 def type_display_order(label: str = "type_bien_key"):
@@ -149,4 +150,4 @@ def dim_type_bien(fact: DataFrame) -> DataFrame:
     """One row per property type present in the fact, labelled by itself."""
     types = fact.select("type_bien_key").where(F.col("type_bien_key").isNotNull()).distinct()
     return types.select("type_bien_key", F.col("type_bien_key").alias("libelle"),
-                        type_display_order().alias("ordre_affichage"))
+                        type_display_order().alias("ordre_affichage")).select(*DIM_TYPE_COLUMNS)

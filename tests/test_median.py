@@ -70,3 +70,16 @@ def test_several_medians_and_no_grouping(spark, limit):
 def test_empty_input_gives_no_rows(spark):
     df = spark.createDataFrame([], "k string, v double")
     assert exact_medians(df, ["k"], {"m": "v"}, in_memory_limit=0).count() == 0
+
+
+def test_a_hot_group_spans_several_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from salegrain.functions.median import sorted_with_positions
+    rows = _rows()
+    df = spark.createDataFrame(rows, "commune string, annee int, v double").where("v IS NOT NULL")
+    placed = sorted_with_positions(df, ["commune", "annee", "v"], 7)
+    spread = (placed.where("commune = 'hot'").agg(F.count_distinct("_pid")).collect()[0][0])
+    assert spread >= 3
+    sizes = [r[0] for r in placed.groupBy("_pid").count().select("count").collect()]
+    assert max(sizes) < 0.5 * sum(sizes)
