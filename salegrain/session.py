@@ -45,6 +45,30 @@ def build_session(master: str | None = None, app_name: str = "salegrain",
     return builder.getOrCreate()
 
 
+def partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 1024,
+                   shuffled_share: float = 0.25, minimum: int = 200,
+                   maximum: int = 50_000) -> int:
+    """Initial shuffle partition count for a landed input of this size.
+
+    The widest shuffles move a narrow projection of the lines, about
+    ``shuffled_share`` of the input bytes; one partition per ``target_bytes``
+    of that keeps each reducer's share well inside executor memory. The count
+    is capped because the driver tracks every map output for every reducer;
+    adaptive execution merges partitions that turn out small.
+    """
+    wanted = -(-int(input_bytes * shuffled_share) // target_bytes)
+    return max(minimum, min(maximum, wanted))
+
+
+def scale_conf(input_bytes: int) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` (landed files)."""
+    return {
+        "spark.sql.shuffle.partitions": str(partitions_for(input_bytes)),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and streaming checkpoints.
 
