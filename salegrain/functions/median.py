@@ -59,8 +59,9 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
     The size of the largest group is counted first (one hash aggregate). When
     no group holds more than ``in_memory_limit`` values (default: the session
     setting ``salegrain.median.inMemoryLimit``, else 1,000,000), each group's
-    values fit comfortably in one task and Spark's own exact median is used;
-    otherwise the distributed selection described above runs.
+    values fit comfortably in one task and are sorted there; otherwise the
+    distributed selection described above runs. Both paths interpolate the
+    same way.
     """
     by = list(by)
     names = list(values)
@@ -85,7 +86,14 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
     if largest is None:
         largest = 0
     if largest <= in_memory_limit:
-        middle = long.groupBy(*by, "_m").agg(F.median("_v").alias("_med"))
+        # Every group fits in one task: sort its values there and take the
+        # middle one or two.
+        ranked = long.groupBy(*by, "_m").agg(F.sort_array(F.collect_list("_v")).alias("_s"))
+        middle = ranked.select(
+            *by, "_m",
+            F.expr("element_at(_s, cast((size(_s) - 1) div 2 + 1 AS INT))").alias("_lo"),
+            F.expr("element_at(_s, cast(size(_s) div 2 + 1 AS INT))").alias("_hi"))
+        middle = middle.select(*by, "_m", _interpolate().alias("_med"))
         return _widen(middle, by, names)
 
     ordered = sorted_with_positions(long, [*by, "_m", "_v"], n_parts)
@@ -108,7 +116,7 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
 
     picked = positioned.select("_g", "_v").join(targets, "_g")
     middle = picked.groupBy(*by, "_m").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    middle = middle.select(*by, "_m", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * 0.5).alias("_med"))
+    middle = middle.select(*by, "_m", _interpolate().alias("_med"))
 
     return _widen(middle, by, names)
 
@@ -128,6 +136,11 @@ def sorted_with_positions(df: DataFrame, order: Sequence[str], partitions: int)
     return materialize(ordered, "sorted-values")
 
 
+def _interpolate():
+    """The median from the two middle values (equal for an odd count)."""
+    return F.col("_lo") + (F.col("_hi") - F.col("_lo")) * 0.5
+
+
 def _widen(middle: DataFrame, by: list[str], names: list[str]) -> DataFrame:
     """One column per measure from (group, measure number, median) rows."""
     if len(names) == 1:
