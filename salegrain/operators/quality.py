@@ -58,11 +58,15 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Repeated key values in the fact and the dimensions."""
-    return _union([
-        check_unique(tables[t], c).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                                          _as_text(c).alias("value"), "occurrences")
-        for t, c in UNIQUE_KEYS])
+    """Repeated key values in the fact and the dimensions. All keys are
+    tagged with their table and column and counted in one aggregate."""
+    keys = _union([tables[t].select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                                     _as_text(c).alias("value"))
+                   for t, c in UNIQUE_KEYS])
+    return (keys.where(F.col("value").isNotNull())
+            .groupBy("table_name", "column_name", "value")
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("occurrences") > 1))
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
@@ -75,12 +79,23 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: s
 
 
 def check_relationships_fact(tables: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows whose date, commune or type key names no dimension row."""
+    """Fact rows whose date, commune or type key names no dimension row.
+
+    The three foreign keys of each fact row are tagged with their column and
+    checked against the tagged keys of all three dimensions in one anti-join.
+    """
     fact = tables["fct_mutation"]
-    return _union([
-        check_relationships(fact, col, tables[dim], key).select(
-            F.lit(col).alias("column_name"), "mutation_key", _as_text(col).alias("value"))
-        for col, dim, key in FACT_LINKS])
+    links = F.array(*[F.struct(F.lit(col).alias("column_name"), _as_text(col).alias("value"))
+                      for col, _, _ in FACT_LINKS])
+    foreign = (fact.select("mutation_key", F.explode(links).alias("k"))
+               .select(F.col("k.column_name").alias("column_name"), "mutation_key",
+                       F.col("k.value").alias("value"))
+               .where(F.col("value").isNotNull()))
+    parents = _union([tables[dim].select(F.lit(col).alias("column_name"),
+                                         _as_text(key).alias("value"))
+                      for col, dim, key in FACT_LINKS]).distinct()
+    return (foreign.join(parents, ["column_name", "value"], "left_anti")
+            .select("column_name", "mutation_key", "value"))
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
@@ -114,13 +129,24 @@ def _count_rows(df: DataFrame, test: str, table: str, column: str) -> DataFrame:
         F.lit(column).alias("column_name"), "failures")
 
 
+def _counts_by(rows: DataFrame, test: str, cells: list[tuple[str, str]]) -> DataFrame:
+    """One row per (table, column) of ``cells`` with the number of ``rows``
+    tagged with it, 0 included, from one aggregate."""
+    counts = rows.agg(*[F.count_if((F.col("table_name") == t) & (F.col("column_name") == c))
+                        .alias(f"_{i}") for i, (t, c) in enumerate(cells)])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(test).alias("test"), F.lit(t).alias("table_name"),
+                 F.lit(c).alias("column_name"), F.col(f"_{i}").alias("failures"))
+        for i, (t, c) in enumerate(cells)])).alias("r")).select("r.*")
+
+
 def quality_report(tables: dict[str, DataFrame], totals: DataFrame,
                    rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All 24 data tests, one row each: test, table_name, column_name,
     failures and passed. Every test runs whatever the others find.
 
-    Not-null tests cost one aggregate per table; the others are one small
-    aggregate each.
+    Not-null tests cost one aggregate per table; all unique tests share one
+    aggregate and all relationship tests one anti-join.
     """
     parts = []
     for table in ("fct_mutation", "dim_commune", "dim_date", "dim_type_bien"):
@@ -130,11 +156,10 @@ def quality_report(tables: dict[str, DataFrame], totals: DataFrame,
             F.struct(F.lit("not_null").alias("test"), F.lit(table).alias("table_name"),
                      F.lit(c).alias("column_name"), F.col(c).alias("failures"))
             for c in cols])).alias("r")).select("r.*"))
-    for table, col in UNIQUE_KEYS:
-        parts.append(_count_rows(check_unique(tables[table], col), "unique", table, col))
-    for col, dim, key in FACT_LINKS:
-        parts.append(_count_rows(check_relationships(tables["fct_mutation"], col, tables[dim], key),
-                                 "relationships", "fct_mutation", col))
+    dups = check_unique_keys(tables)
+    parts.append(_counts_by(dups, "unique", [(t, c) for t, c in UNIQUE_KEYS]))
+    orphans = check_relationships_fact(tables).withColumn("table_name", F.lit("fct_mutation"))
+    parts.append(_counts_by(orphans, "relationships", [("fct_mutation", c) for c, _, _ in FACT_LINKS]))
     parts.append(_count_rows(check_accepted_type_labels(tables["dim_type_bien"]),
                              "accepted_values", "dim_type_bien", "libelle"))
     parts.append(_count_rows(check_unit_price_bounds(tables["fct_mutation"], rules),
