@@ -43,15 +43,24 @@ def retained_lines(lines: DataFrame, fact: DataFrame) -> DataFrame:
     return lines.join(fact.select("id_mutation"), "id_mutation", "left_semi")
 
 
-def line_totals_of_retained_sales(lines: DataFrame, fact: DataFrame) -> DataFrame:
+def per_sale_line_totals(lines: DataFrame) -> DataFrame:
+    """Per sale id: the sum of the prices on all its staged lines (``_v``)
+    and its number of lines (``_lines``). A hash aggregate combined
+    map-side; reconciliation joins this instead of every line."""
+    return lines.groupBy("id_mutation").agg(
+        F.sum(F.col("valeur_fonciere").cast(MONEY)).alias("_v"),
+        F.count(F.lit(1)).alias("_lines"))
+
+
+def line_totals_of_retained_sales(lines: DataFrame, fact: DataFrame,
+                                  per_sale: DataFrame | None = None) -> DataFrame:
     """Per retained sale: the sum of the prices on all its lines.
 
-    The lines are summed per sale id before the join (a hash aggregate,
-    combined map-side), so the join moves one row per sale instead of every
-    line.
+    The lines are summed per sale id before the join, so the join moves one
+    row per sale instead of every line; ``per_sale`` may hold those sums
+    already (see :func:`per_sale_line_totals`).
     """
-    per_sale = lines.groupBy("id_mutation").agg(
-        F.sum(F.col("valeur_fonciere").cast(MONEY)).alias("_v"))
+    per_sale = per_sale_line_totals(lines) if per_sale is None else per_sale
     return per_sale.join(fact.select("id_mutation"), "id_mutation", "left_semi")
 
 
@@ -75,15 +84,20 @@ def compare_totals(retained: DataFrame, fact: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_src") == "correct", F.col("_v"))).cast("double").alias("correct_total"))
 
 
-def dedup_effect(lines: DataFrame, fact: DataFrame) -> DataFrame:
+def dedup_effect(lines: DataFrame, fact: DataFrame,
+                 per_sale: DataFrame | None = None) -> DataFrame:
     """One row: staged lines, sales, both totals and how much the naive total
-    overstates the market, in percent."""
-    retained = line_totals_of_retained_sales(lines, fact)
-    tagged = (lines.select(F.lit("line").alias("_src"), F.lit(None).cast(MONEY).alias("_v"))
-              .unionByName(retained.select(F.lit("naive").alias("_src"), "_v"))
-              .unionByName(_tagged_prices(fact, "correct")))
+    overstates the market, in percent. Every staged line has a sale id, so
+    the line count is the sum of the per-sale line counts."""
+    per_sale = per_sale_line_totals(lines) if per_sale is None else per_sale
+    retained = line_totals_of_retained_sales(lines, fact, per_sale)
+    tagged = (per_sale.select(F.lit("line").alias("_src"), F.lit(None).cast(MONEY).alias("_v"),
+                              F.col("_lines").alias("_n"))
+              .unionByName(retained.select(F.lit("naive").alias("_src"), "_v",
+                                           F.lit(0).cast("long").alias("_n")))
+              .unionByName(_tagged_prices(fact, "correct").withColumn("_n", F.lit(0).cast("long"))))
     totals = tagged.agg(
-        F.count_if(F.col("_src") == "line").alias("staged_lines"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("staged_lines"),
         F.count_if(F.col("_src") == "correct").alias("sales"),
         F.sum(F.when(F.col("_src") == "naive", F.col("_v"))).cast("double").alias("naive_total"),
         F.sum(F.when(F.col("_src") == "correct", F.col("_v"))).cast("double").alias("correct_total"))

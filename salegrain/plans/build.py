@@ -58,7 +58,8 @@ def build_star(spark: SparkSession, source: LandedSource, store: Store,
             store.write(version, name, df)
     stored = {n: store.read(refs.get(n, f"{version}/{n}")) for n in MARTS}
     totals = joins.compare_totals(
-        joins.line_totals_of_retained_sales(source.lines, stored["fct_mutation"]),
+        joins.line_totals_of_retained_sales(source.lines, stored["fct_mutation"],
+                                            source.per_sale_totals),
         stored["fct_mutation"])
     store.write(version, QUALITY, quality.quality_report(stored, totals, rules).coalesce(1))
     manifest = store.commit(version, MARTS, refs=refs)
@@ -98,7 +99,7 @@ def control_figures(source: LandedSource, store: Store) -> ControlFigures:
     marts = open_star(store)
     fact = marts["fct_mutation"]
     return ControlFigures(
-        dedup_effect=joins.dedup_effect(source.lines, fact),
+        dedup_effect=joins.dedup_effect(source.lines, fact, source.per_sale_totals),
         median_by_year_type=reports.median_by_year_type(fact),
         top_communes=reports.top_communes(fact, marts["dim_commune"]),
         merged_commune_count=reports.merged_commune_count(marts["dim_commune"]),

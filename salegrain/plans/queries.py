@@ -178,14 +178,18 @@ def retained_lines(spark: SparkSession, folder: str) -> DataFrame:
     return joins.retained_lines(src.lines, src.fact)
 
 
+def _totals(src: LandedSource) -> DataFrame:
+    retained = joins.line_totals_of_retained_sales(src.lines, src.fact, src.per_sale_totals)
+    return joins.compare_totals(retained, src.fact)
+
+
 def compare_totals(spark: SparkSession, folder: str) -> DataFrame:
-    src = _src(spark, folder)
-    return joins.compare_totals(joins.line_totals_of_retained_sales(src.lines, src.fact), src.fact)
+    return _totals(_src(spark, folder))
 
 
 def dedup_effect(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return joins.dedup_effect(src.lines, src.fact)
+    return joins.dedup_effect(src.lines, src.fact, src.per_sale_totals)
 
 
 # ---- data tests ------------------------------------------------------------
@@ -196,8 +200,7 @@ def _marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    totals = joins.compare_totals(joins.line_totals_of_retained_sales(src.lines, src.fact), src.fact)
-    return quality.quality_report(src.marts(), totals)
+    return quality.quality_report(src.marts(), _totals(src))
 
 
 def check_not_null_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +224,7 @@ def check_unit_price_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_dedup_effective(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_dedup_effective(compare_totals(spark, folder))
+    return quality.check_dedup_effective(_totals(_src(spark, folder)))
 
 
 # ---- measures and reports --------------------------------------------------

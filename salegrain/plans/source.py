@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from salegrain.functions.frames import materialize
-from salegrain.operators import dimensions, sale, staging
+from salegrain.operators import dimensions, joins, sale, staging
 from salegrain.plans.store import Store
 from salegrain.rules import DEFAULT_RULES, Rules, rules_from_table
 from salegrain.sources import landed
@@ -110,6 +110,12 @@ class LandedSource:
         measure and dimension reads it instead of recomputing it."""
         return self._derived("fct_mutation", lambda: sale.fct_mutation(self.lines, self.rules))
 
+    @cached_property
+    def per_sale_totals(self) -> DataFrame:
+        """Per sale id, the price summed over all its staged lines and its
+        line count, stored like the fact (the reconciliation reads it)."""
+        return self._derived("per_sale_totals", lambda: joins.per_sale_line_totals(self.lines))
+
     @cached_property
     def communes(self) -> DataFrame:
         """The municipality dimension, stored like the fact."""
