@@ -1,0 +1 @@
+"""Column expressions and DataFrame helpers shared by the operators."""

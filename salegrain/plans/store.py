@@ -84,8 +84,12 @@ class Store:
         return [v for v in self._children(base) if self._exists(f"{base}/{v}/{MANIFEST}")]
 
     def latest(self, group: str) -> str | None:
-        found = self.versions(group)
-        return f"{self.root}/{group}/{found[-1]}" if found else None
+        """The newest complete version of a group (checked newest first)."""
+        base = f"{self.root}/{group}"
+        for v in reversed(self._children(base)):
+            if self._exists(f"{base}/{v}/{MANIFEST}"):
+                return f"{base}/{v}"
+        return None
 
     def begin(self, group: str) -> str:
         """A new, empty version folder of ``group``."""

@@ -1,0 +1 @@
+"""Landed files: reading every layout as text, and merging later deliveries."""

@@ -1,0 +1 @@
+"""Marts maintained continuously from a stream of landed files."""
