@@ -96,7 +96,7 @@ def warehouse_dir(spark: SparkSession) -> str:
 def source_namespace(*paths: str) -> str:
     """A short stable folder name for outputs built from the given inputs, so
     stores built from different landed folders never mix."""
-    digest = hashlib.sha1("\n".join(sorted(paths)).encode()).hexdigest()
+    digest = hashlib.sha1("\n".join(sorted(p.rstrip("/") for p in paths)).encode()).hexdigest()
     return digest[:12]
 
 
