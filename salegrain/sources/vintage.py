@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salegrain.functions.frames import checked_broadcast, materialize
+
+# Most updated sale ids shipped whole to every task (about 30 bytes each).
+BROADCAST_IDS = 5_000_000
+
 
 def apply_vintage_update(lines: DataFrame, update: DataFrame,
                          delivered: str = "delivered_at") -> DataFrame:
@@ -18,14 +23,17 @@ def apply_vintage_update(lines: DataFrame, update: DataFrame,
 
     Plan: one hash aggregate (latest delivery per id, combined map-side), a
     join to keep that delivery's rows, and an anti-join of the landed lines
-    on the updated ids; no step gathers all rows of an id in one place
-    beyond what the joins already shuffle by id.
+    on the updated ids. The updated ids are written once and counted; when
+    they are few they are broadcast and the landed lines are filtered where
+    they lie, otherwise both sides are shuffled by id.
     """
     columns = lines.columns
     sent = update.where(F.col("id_mutation").isNotNull())
-    latest = sent.groupBy("id_mutation").agg(F.max(delivered).alias("_latest"))
+    latest = materialize(sent.groupBy("id_mutation").agg(F.max(delivered).alias("_latest")),
+                         "latest-deliveries")
     newest = (sent.join(latest, (sent["id_mutation"] == latest["id_mutation"])
                         & (sent[delivered] == latest["_latest"]), "left_semi")
               .select(*columns))
-    kept = lines.join(latest.select("id_mutation"), "id_mutation", "left_anti")
+    updated_ids = checked_broadcast(latest.select("id_mutation"), max_rows=BROADCAST_IDS)
+    kept = lines.join(updated_ids, "id_mutation", "left_anti")
     return kept.select(*columns).unionByName(newest)
