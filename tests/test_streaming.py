@@ -64,3 +64,39 @@ def test_stream_communes_equal_batch_dimension(spark, scratch):
                                           ", ".join(f"`{c}` string" for c in cols)))
     batch = dimensions.dim_commune(stage_lines(raw))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+class _FailingOnce(maintained.ChangeLog):
+    """A change log whose first batch dies after writing its files but before
+    committing them, as a lost driver or executor would leave it."""
+
+    failed = False
+
+    def write_batch(self, batch, batch_id):
+        if not _FailingOnce.failed:
+            _FailingOnce.failed = True
+            batch.write.parquet(f"{self.path}/batch={batch_id:012d}/attempt-crashed/changes")
+            raise RuntimeError("stopped before the commit")
+        super().write_batch(batch, batch_id)
+
+
+def test_stream_survives_a_stop_between_write_and_commit(spark, scratch):
+    rows = [{k: v for k, v in r.items() if k != "case"} for r in fixture_rows()]
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    _land(folder, "part_a", rows[:9])
+    _land(folder, "part_b", rows[9:])
+    ckpt, out = f"{scratch}/ckpt", f"{scratch}/out"
+    lines = stage_lines(maintained.stream_landed_tables(spark, folder, ["part_*"]))
+    per_sale = sale.collapse_to_sale(sale.filter_dwellings(lines))
+    try:
+        maintained._run(per_sale, _FailingOnce(spark, out), ckpt)
+    except Exception:
+        pass
+    assert _FailingOnce.failed
+    log = maintained.ChangeLog(spark, out)
+    maintained._run(per_sale, log, ckpt)
+    current = log.current(maintained.SALE_STATE_SCHEMA, ["id_mutation"])
+    fact = sale.assign_keys(sale.filter_unit_price(
+        sale.with_unit_price(sale.filter_eligible_sales(current))))
+    assert sorted(fact.collect()) == sorted(_batch_fact(spark, rows).collect())
