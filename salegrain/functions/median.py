@@ -19,7 +19,8 @@ cluster instead:
    and the count of each group (one hash aggregate with map-side combine)
    locate its middle row or rows.
 4. Those one or two rows per group are picked with an equi-join on the
-   position, and averaged when the count is even.
+   position (the target positions are broadcast when a count shows they are
+   few), and averaged when the count is even.
 
 The result is exact: the middle value, or the mean of the two middle values,
 interpolated as ``lo + (hi - lo) / 2``.
@@ -32,7 +33,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salegrain.functions.frames import materialize
+from salegrain.functions.frames import checked_broadcast, materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -114,7 +115,9 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
             F.expr("_first + (_n - 1) div 2"),
             F.expr("_first + _n div 2")))).alias("_g"))
 
-    picked = positioned.select("_g", "_v").join(targets, "_g")
+    # Targets are at most two rows per group: written and counted first, they
+    # are broadcast when few, and the sorted values are never shuffled again.
+    picked = positioned.select("_g", "_v").join(checked_broadcast(targets), "_g")
     middle = picked.groupBy(*by, "_m").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     middle = middle.select(*by, "_m", _interpolate().alias("_med"))
 
