@@ -26,6 +26,7 @@ def _brute(rows, by_count):
 
 
 def _rows():
+    # Made-up prices per m2 for the test.
     rng = random.Random(7)
     rows = []
     # One hot group holding a third of the rows, a long tail of small groups,

@@ -113,6 +113,7 @@ def test_csv_export_keeps_quotes_and_nulls(spark, scratch):
 
 
 def _update_rows(spark):
+    # Made-up landed lines and deliveries for the test.
     base = [("s1", "1", "a"), ("s1", "1", "b"), ("s2", "2", "c"), (None, "3", "d")]
     lines = spark.createDataFrame(base, "id_mutation string, valeur_fonciere string, type_local string")
     t1, t2 = datetime.datetime(2025, 4, 15, 6), datetime.datetime(2025, 10, 15, 6)
