@@ -298,3 +298,22 @@ def sales_by_department_year(fact: DataFrame, communes: DataFrame) -> DataFrame:
         _commune_names(communes).select("commune_key", "code_departement"), "commune_key", "left")
     return slice_measures(located, ["code_departement", "annee"],
                           ["sales_count", "transaction_volume", "median_price_m2"])
+
+
+def commune_index_by_year(fact: DataFrame, base_year: int = 2020, min_sales: int = 30) -> DataFrame:
+    """Base-100 index per municipality and year, shown only where both the
+    year and the base year have at least ``min_sales`` sales of the
+    municipality; the municipality's own base-year median is the base."""
+    keys = ["commune_key", "annee"]
+    cur = slice_measures(with_year(fact), keys, ["sales_count", "median_price_m2"])
+    base = (cur.where(F.col("annee") == base_year)
+            .select("commune_key", F.col("sales_count").alias("base_sales_count"),
+                    F.col("median_price_m2").alias("base_median_price_m2")))
+    joined = join_on_keys(cur, base, ["commune_key"])
+    base_n = F.coalesce("base_sales_count", F.lit(0)).cast("long")
+    enough = (F.col("sales_count") >= min_sales) & (base_n >= min_sales)
+    return joined.select(
+        *keys, "sales_count", "median_price_m2", base_n.alias("base_sales_count"),
+        "base_median_price_m2",
+        F.when(enough, F.lit(100.0) * safe_ratio("median_price_m2", "base_median_price_m2"))
+        .alias("index_100"))

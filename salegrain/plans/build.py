@@ -134,9 +134,14 @@ def export_manifest(store: Store, fmt: tuple = PARQUET_EXPORT) -> DataFrame:
     return store.measure(folder, names, kind, options, suffix).select(*MANIFEST_COLUMNS)
 
 
+def quarantine(source: LandedSource, store: Store) -> DataFrame:
+    """Write the raw values staging could not convert to a quarantine table
+    (sale id, landed file, column, rejected text) and return it as stored."""
+    store.publish("staging_quarantine", {"rejected_values": rejected_values(source.raw)},
+                  count_rows=False)
+    return store.open_latest("staging_quarantine", ["rejected_values"])["rejected_values"]
+
+
 def quarantine_rejects(source: LandedSource, store: Store) -> DataFrame:
-    """Write the raw values staging could not convert to a quarantine table,
-    and summarise it per column."""
-    _, _ = store.publish("staging_quarantine", {"rejected_values": rejected_values(source.raw)})
-    table = store.open_latest("staging_quarantine", ["rejected_values"])["rejected_values"]
-    return staging_rejects(table)
+    """Quarantine the rejected values and summarise them per column."""
+    return staging_rejects(quarantine(source, store))

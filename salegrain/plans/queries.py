@@ -104,6 +104,11 @@ def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return build.quarantine_rejects(src, _store(spark, folder))
 
 
+def staging_quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined raw values: sale id, landed file, column and rejected text."""
+    return build.quarantine(_src(spark, folder), _store(spark, folder))
+
+
 def filter_dwellings(spark: SparkSession, folder: str) -> DataFrame:
     """Staged house and flat lines above the minimum built area."""
     return sale.filter_dwellings(_src(spark, folder).lines)
@@ -399,6 +404,11 @@ def off_plan_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.off_plan_share(_src(spark, folder).lines)
 
 
+def commune_index_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Base-100 index (2020) per municipality and year, where both years have 30 sales."""
+    return reports.commune_index_by_year(_fact(spark, folder))
+
+
 def commune_yoy_change(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly median per municipality beside the prior year's, changed only on enough sales."""
     return reports.commune_yoy_change(_fact(spark, folder))

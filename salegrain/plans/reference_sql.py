@@ -193,6 +193,19 @@ SELECT column_name, count(*) AS rejected_values, count(DISTINCT v) AS distinct_v
        min(v) AS example
 FROM typed GROUP BY column_name""")
 
+STAGING_QUARANTINE_LINES_SQL = _q("""
+SELECT id_mutation, source_file, column_name, raw_value FROM (
+  SELECT id_mutation, source_file, 'date_mutation' AS column_name, date_mutation AS raw_value,
+         """ + _date("date_mutation") + """ IS NULL AS bad FROM raw
+  UNION ALL SELECT id_mutation, source_file, 'valeur_fonciere', valeur_fonciere, (""" + _dec("replace(valeur_fonciere, ',', '.')") + """) IS NULL FROM raw
+  UNION ALL SELECT id_mutation, source_file, 'surface_reelle_bati', surface_reelle_bati, (""" + _dec("surface_reelle_bati") + """) IS NULL FROM raw
+  UNION ALL SELECT id_mutation, source_file, 'nombre_pieces_principales', nombre_pieces_principales, (""" + _int("nombre_pieces_principales") + """) IS NULL FROM raw
+  UNION ALL SELECT id_mutation, source_file, 'surface_terrain', surface_terrain, (""" + _dec("surface_terrain") + """) IS NULL FROM raw
+  UNION ALL SELECT id_mutation, source_file, 'nombre_lots', nombre_lots, (""" + _int("nombre_lots") + """) IS NULL FROM raw
+  UNION ALL SELECT id_mutation, source_file, 'longitude', longitude, (""" + _dec("longitude") + """) IS NULL FROM raw
+  UNION ALL SELECT id_mutation, source_file, 'latitude', latitude, (""" + _dec("latitude") + """) IS NULL FROM raw)
+WHERE id_mutation IS NOT NULL AND raw_value IS NOT NULL AND raw_value <> '' AND bad""")
+
 COMMUNE_ACTIVITY_SQL = _q("""
 SELECT code_commune, nom_commune, code_departement, nb_lignes_source, premiere_mutation,
        derniere_mutation FROM dim_commune""")
@@ -453,6 +466,14 @@ SELECT c.commune_key, c.annee, c.n AS sales_count, c.m AS median_price_m2,
        CASE WHEN c.n >= 30 AND coalesce(p.n, 0) >= 30 THEN (c.m - p.m) / nullif(p.m, 0) END AS yoy_change
 FROM cy c LEFT JOIN cy p
   ON p.commune_key IS NOT DISTINCT FROM c.commune_key AND p.annee = c.annee - 1""")
+COMMUNE_INDEX_BY_YEAR_SQL = _q("""
+, cy AS (SELECT commune_key, annee, count(*) AS n, median(prix_m2) AS m FROM dated GROUP BY 1, 2)
+SELECT c.commune_key, c.annee, c.n AS sales_count, c.m AS median_price_m2,
+       coalesce(b.n, 0) AS base_sales_count, b.m AS base_median_price_m2,
+       CASE WHEN c.n >= 30 AND coalesce(b.n, 0) >= 30 THEN 100.0 * (c.m / nullif(b.m, 0)) END AS index_100
+FROM cy c LEFT JOIN cy b
+  ON b.commune_key IS NOT DISTINCT FROM c.commune_key AND b.annee = 2020""")
+
 PRIOR_YEAR_BY_MONTH_SQL = _q("""
 , mm AS (SELECT CAST(year(date_key) * 100 + month(date_key) AS INTEGER) AS annee_mois,
                 count(*) AS n, median(prix_m2) AS m FROM dated GROUP BY 1)
