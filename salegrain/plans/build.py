@@ -112,12 +112,19 @@ PARQUET_EXPORT = ("export_parquet", "parquet", {"compression": "snappy"}, ".parq
 CSV_EXPORT = ("export_csv", "csv", {"header": "true", "escape": '"', "quote": '"'}, ".csv")
 
 
-def export_star(store: Store, fmt: tuple = PARQUET_EXPORT) -> DataFrame:
+def export_star(store: Store, fmt: tuple = PARQUET_EXPORT, single_file: bool = False) -> DataFrame:
     """Publish the stored marts as files named after each table; returns the
     manifest (table_name, row_count read back, bytes). Each export is a new
-    version, so earlier exports are replaced for readers, never mixed."""
+    version, so earlier exports are replaced for readers, never mixed.
+
+    ``single_file`` writes each mart as one file for tools that want exactly
+    one; it funnels a whole mart through one task, so it is meant for the
+    small marts a desktop tool can load anyway.
+    """
     group, kind, options, suffix = fmt
     marts = open_star(store)
+    if single_file:
+        marts = {n: df.coalesce(1) for n, df in marts.items()}
     _, manifest = store.publish(group, marts, kind, options, suffix)
     return manifest
 

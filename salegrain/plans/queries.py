@@ -454,14 +454,16 @@ def control_figures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_star_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the marts as Snappy Parquet files; the export manifest."""
+    """Publish the marts as Snappy Parquet files; the export manifest. The star
+    is built first when none has been published for these landed files."""
     src, store = _src(spark, folder), _store(spark, folder)
     build.ensure_star(spark, src, store)
     return build.export_star(store, build.PARQUET_EXPORT)
 
 
 def export_star_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the marts as CSV files with a header; the export manifest."""
+    """Publish the marts as CSV files with a header; the export manifest. The
+    star is built first when none has been published for these landed files."""
     src, store = _src(spark, folder), _store(spark, folder)
     build.ensure_star(spark, src, store)
     return build.export_star(store, build.CSV_EXPORT)

@@ -86,6 +86,12 @@ def test_exports_round_trip(spark, scratch, data_dir):
     assert parquet == counts
     csv = {r.table_name: r.row_count for r in build.export_star(store, build.CSV_EXPORT).collect()}
     assert csv == counts
+    single = build.export_star(store, build.PARQUET_EXPORT, single_file=True)
+    assert {r.table_name: r.row_count for r in single.collect()} == counts
+    one = store.latest("export_parquet")
+    parts = [f for f in os.listdir(f"{one}/fct_mutation.parquet".replace("file:", ""))
+             if f.endswith(".parquet")]
+    assert len(parts) == 1
     manifest = {r.table_name: (r.row_count, r.bytes > 0)
                 for r in build.export_manifest(store).collect()}
     assert manifest == {n: (c, True) for n, c in counts.items()}
