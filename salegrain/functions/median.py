@@ -33,7 +33,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salegrain.functions.frames import checked_broadcast, materialize
+from salegrain.functions.frames import checked_broadcast, join_on_keys, materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -48,54 +48,56 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column | str],
-                  partitions: int | None = None,
-                  in_memory_limit: int | None = None) -> DataFrame:
+                  partitions: int | None = None, in_memory_limit: int | None = None,
+                  aggregates: Sequence[Column] = ()) -> DataFrame:
     """Exact median of each value column per group of ``by``.
 
-    Returns one row per group that has at least one non-NULL value among the
-    columns, with the ``by`` columns and one column per key of ``values``.
-    NULL values are ignored; NULL group keys form groups of their own. With an
-    empty ``by`` the result has at most one row.
+    Returns the ``by`` columns, one column per key of ``values`` and one per
+    extra aggregate of ``aggregates`` (computed over the same groups). Without
+    extra aggregates there is one row per group with at least one non-NULL
+    value; with them, one row per group. NULL values are ignored; NULL group
+    keys form groups of their own. With an empty ``by`` there is at most one
+    row.
 
     The size of the largest group is counted first (one hash aggregate). When
-    no group holds more than ``in_memory_limit`` values (default: the session
+    no group holds more than ``in_memory_limit`` rows (default: the session
     setting ``salegrain.median.inMemoryLimit``, else 1,000,000), each group's
-    values fit comfortably in one task and are sorted there; otherwise the
-    distributed selection described above runs. Both paths interpolate the
-    same way.
+    values fit comfortably in one task: they are sorted there, in the same
+    aggregate as the extra aggregates. Otherwise the distributed selection
+    described above runs and the extra aggregates are joined to it. Both
+    paths interpolate the same way.
     """
     by = list(by)
     names = list(values)
+    aggregates = list(aggregates)
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if in_memory_limit is None:
         in_memory_limit = int(spark.conf.get(IN_MEMORY_LIMIT_CONF, str(IN_MEMORY_LIMIT)))
 
+    largest = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+               .agg(F.max("_n")).collect()[0][0]) or 0
+    if largest <= in_memory_limit:
+        # Every group fits in one task: sort its values there and take the
+        # middle one or two.
+        sorted_values = [F.sort_array(F.collect_list(_clean(values[n]))).alias(f"_s{i}")
+                         for i, n in enumerate(names)]
+        grouped = df.groupBy(*by).agg(*sorted_values, *aggregates)
+        extra = [c for c in grouped.columns[len(by) + len(names):]]
+        out = grouped.select(*by, *[_middle_of(f"_s{i}").alias(n) for i, n in enumerate(names)],
+                             *extra)
+        if not aggregates:
+            out = out.where(F.coalesce(*[F.col(n).isNotNull() for n in names]))
+        return out
+
     if len(names) == 1:
-        long = df.select(*by, F.lit(0).alias("_m"),
-                         _col(values[names[0]]).cast("double").alias("_v"))
+        long = df.select(*by, F.lit(0).alias("_m"), _clean(values[names[0]]).alias("_v"))
     else:
-        pairs = F.array(*[F.struct(F.lit(i).alias("_m"),
-                                   _col(values[n]).cast("double").alias("_v"))
+        pairs = F.array(*[F.struct(F.lit(i).alias("_m"), _clean(values[n]).alias("_v"))
                           for i, n in enumerate(names)])
         long = (df.select(*by, F.explode(pairs).alias("_p"))
                 .select(*by, "_p._m", "_p._v"))
-    long = long.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-
-    largest = (long.groupBy(*by, "_m").agg(F.count(F.lit(1)).alias("_n"))
-               .agg(F.max("_n")).collect()[0][0])
-    if largest is None:
-        largest = 0
-    if largest <= in_memory_limit:
-        # Every group fits in one task: sort its values there and take the
-        # middle one or two.
-        ranked = long.groupBy(*by, "_m").agg(F.sort_array(F.collect_list("_v")).alias("_s"))
-        middle = ranked.select(
-            *by, "_m",
-            F.expr("element_at(_s, cast((size(_s) - 1) div 2 + 1 AS INT))").alias("_lo"),
-            F.expr("element_at(_s, cast(size(_s) div 2 + 1 AS INT))").alias("_hi"))
-        middle = middle.select(*by, "_m", _interpolate().alias("_med"))
-        return _widen(middle, by, names)
+    long = long.where(F.col("_v").isNotNull())
 
     ordered = sorted_with_positions(long, [*by, "_m", "_v"], n_parts)
 
@@ -120,8 +122,26 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
     picked = positioned.select("_g", "_v").join(checked_broadcast(targets), "_g")
     middle = picked.groupBy(*by, "_m").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     middle = middle.select(*by, "_m", _interpolate().alias("_med"))
-
-    return _widen(middle, by, names)
+    medians = _widen(middle, by, names)
+    if not aggregates:
+        return medians
+    plain = df.groupBy(*by).agg(*aggregates)
+    extra = plain.columns[len(by):]
+    return join_on_keys(plain, medians, by).select(*by, *names, *extra)
+
+
+def _clean(value: Column | str) -> Column:
+    """The value as a double; NaN counts as missing."""
+    v = _col(value).cast("double")
+    return F.when(~F.isnan(v), v)
+
+
+def _middle_of(sorted_col: str) -> Column:
+    """Median of a sorted array: NULL when empty, else the middle value or
+    the interpolation of the two middle values."""
+    lo = F.expr(f"element_at({sorted_col}, cast((size({sorted_col}) - 1) div 2 + 1 AS INT))")
+    hi = F.expr(f"element_at({sorted_col}, cast(size({sorted_col}) div 2 + 1 AS INT))")
+    return F.when(F.size(sorted_col) > 0, lo + (hi - lo) * 0.5)
 
 
 def sorted_with_positions(df: DataFrame, order: Sequence[str], partitions: int) -> DataFrame:

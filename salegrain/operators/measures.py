@@ -97,9 +97,10 @@ def slice_measures(df: DataFrame, by: Sequence[str],
     """Evaluate several measures at once for every group of ``by`` among the
     rows that pass ``where``.
 
-    Counts and sums are one hash aggregate; all requested medians share one
-    distributed sort. The two per-group results are joined on the group
-    columns, NULL keys matching.
+    Counts, sums and medians come from one aggregate when every group is
+    small enough to sort in a task; otherwise the medians share one
+    distributed sort and are joined to the counts on the group columns, NULL
+    keys matching.
     """
     by = list(by)
     df = restrict(df, where)
@@ -107,9 +108,10 @@ def slice_measures(df: DataFrame, by: Sequence[str],
     medians = {m: c for m, c in MEDIAN_MEASURES.items() if m in measures}
     if not plain:
         plain = [F.count(F.lit(1)).alias("_rows")]
-    result = df.groupBy(*by).agg(*plain)
     if medians:
-        result = join_on_keys(result, exact_medians(df, by, medians), by)
+        result = exact_medians(df, by, medians, aggregates=plain)
+    else:
+        result = df.groupBy(*by).agg(*plain)
     return result.select(*by, *[m for m in measures if m in result.columns])
 
 
