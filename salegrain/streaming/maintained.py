@@ -39,9 +39,11 @@ BATCH_COLUMN = "_batch"
 
 
 def stream_landed_tables(spark: SparkSession, folder: str, tables: Sequence[str],
-                         files_per_trigger: int = 1) -> DataFrame:
+                         files_per_trigger: int = 64) -> DataFrame:
     """The landed tables of a folder as one stream of raw lines, aligned by
-    column name like the batch reader."""
+    column name like the batch reader. Each micro-batch takes at most
+    ``files_per_trigger`` new files per table, so a large backlog is consumed
+    in bounded steps."""
     streams = []
     for t in tables:
         name = f"{t}.parquet"
@@ -152,11 +154,11 @@ SALE_STATE_SCHEMA = (
 
 def maintain_fact(spark: SparkSession, folder: str, tables: Sequence[str],
                   rules: Rules = DEFAULT_RULES, name: str = "fact_stream",
-                  snapshot_every: int = 20) -> DataFrame:
+                  snapshot_every: int = 20, files_per_trigger: int = 64) -> DataFrame:
     """Consume all available landed lines into the per-sale state, then
     return the current fact resolved from the change log."""
     ckpt, out = _locations(spark, folder, name)
-    lines = stage_lines(stream_landed_tables(spark, folder, tables))
+    lines = stage_lines(stream_landed_tables(spark, folder, tables, files_per_trigger))
     per_sale = sale.collapse_to_sale(sale.filter_dwellings(lines, rules))
     log = ChangeLog(spark, f"{out}/changes", snapshot_every)
     _run(per_sale, log, ckpt)
@@ -171,11 +173,11 @@ VARIANT_STATE_SCHEMA = (
 
 
 def maintain_communes(spark: SparkSession, folder: str, tables: Sequence[str],
-                      name: str = "commune_stream") -> DataFrame:
+                      name: str = "commune_stream", files_per_trigger: int = 64) -> DataFrame:
     """Consume all available landed lines into per-variant municipality
     state, then return the current municipality dimension."""
     ckpt, out = _locations(spark, folder, name)
-    lines = stage_lines(stream_landed_tables(spark, folder, tables))
+    lines = stage_lines(stream_landed_tables(spark, folder, tables, files_per_trigger))
     variants = dimensions.commune_variants(lines)
     log = ChangeLog(spark, f"{out}/changes")
     _run(variants, log, ckpt)

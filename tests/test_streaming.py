@@ -58,7 +58,7 @@ def test_stream_communes_equal_batch_dimension(spark, scratch):
     os.makedirs(folder)
     _land(folder, "part_a", rows[:12])
     _land(folder, "part_b", rows[12:])
-    streamed = maintained.maintain_communes(spark, folder, ["part_a", "part_b"])
+    streamed = maintained.maintain_communes(spark, folder, ["part_*"], files_per_trigger=1)
     cols = list(rows[0])
     raw = align_raw(spark.createDataFrame([tuple(r[c] for c in cols) for r in rows],
                                           ", ".join(f"`{c}` string" for c in cols)))
