@@ -1,8 +1,12 @@
-"""One landed source folder and the lazily built relations on top of it.
-
-Every property returns a lazy DataFrame, built once per ``LandedSource`` so
-that a job using the fact twice shares one logical plan (Spark then reuses
-the exchange instead of recomputing it).
+"""One landed source folder and the relations built on top of it.
+
+Raw and staged lines stay lazy: staging is a projection, and re-reading the
+landed Parquet with only the needed columns costs less than storing it. The
+relations several jobs read (the fact, the dimensions, per-sale line totals,
+the rule-set facts, merged deliveries) are stored once per version of their
+inputs: the key combines a digest of the landed files (names, sizes,
+modification times), the rules and this package's code, so a change to any
+of them builds a new table and an unchanged landing is never recomputed.
 """
 
 from __future__ import annotations
