@@ -85,6 +85,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder as configured, stable across sessions.
+
+    Spark keeps RDD checkpoints in a new sub-folder per application; a
+    streaming query that must resume after a restart needs the configured
+    folder itself: ``spark.checkpoint.dir``, else the folder the session's
+    checkpoint sub-folder lives in, else a folder inside the warehouse.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get().rstrip("/").rsplit("/", 1)[0]
+    return f"{warehouse_dir(spark)}/salegrain/_checkpoints"
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """The folder stored marts and exports live under."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)

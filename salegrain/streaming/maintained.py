@@ -10,9 +10,11 @@ Both jobs follow the same pattern:
    variant for the commune dimension). Lines of one sale may arrive in any
    batch: the state simply accumulates them.
 3. In update mode each micro-batch emits the keys it changed. ``foreachBatch``
-   appends them to a change log, one folder per batch id, written to a fresh
-   attempt folder and marked complete last, so a replayed batch writes the
-   same rows again and readers use one complete attempt per batch.
+   appends them to a change log kept beside the query's checkpoint, one
+   folder per batch id, written to a fresh attempt folder and marked complete
+   last. A batch replayed after a stop is run again: written if its attempt
+   never completed, run without output if it did (so its state still
+   commits). Readers use one complete attempt per batch.
 4. The current table is the newest change per key, filtered and shaped as
    the batch job shapes it. A sale that gains a second dwelling line later
    gets a newer change with a count of two and leaves the fact. Snapshots of
@@ -32,7 +34,8 @@ from salegrain.operators import dimensions, sale
 from salegrain.operators.staging import stage_lines
 from salegrain.plans.store import Store, new_version_id
 from salegrain.rules import DEFAULT_RULES, Rules
-from salegrain.session import checkpoint_dir, source_namespace
+from salegrain.plans.source import code_fingerprint
+from salegrain.session import checkpoint_root, source_namespace
 from salegrain.sources.landed import align_raw, union_by_name
 
 BATCH_COLUMN = "_batch"
@@ -69,7 +72,10 @@ class ChangeLog:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         group = f"batch={batch_id:012d}"
-        if self.store.versions(group):
+        if self.store.latest(group) is not None:
+            # A replayed batch already in the log: run it without output so
+            # the state store still commits this batch's version.
+            batch.write.format("noop").mode("overwrite").save()
             return
         attempt = f"{self.path}/{group}/attempt-{uuid.uuid4().hex}"
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
@@ -139,10 +145,12 @@ def _run(aggregated: DataFrame, log: ChangeLog, checkpoint: str) -> None:
 
 
 def _locations(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """The query's checkpoint and its change log, kept together so that a
+    lost checkpoint never meets a log of another run. Both belong to the code
+    that wrote them: another version of the library starts a new stream."""
     ns = source_namespace(folder)
-    ckpt = f"{checkpoint_dir(spark).rstrip('/')}/salegrain/{ns}/{name}"
-    out = f"{Store.for_source(spark, folder).root}/streams/{name}"
-    return ckpt, out
+    ckpt = f"{checkpoint_root(spark)}/salegrain/{ns}/{name}-{code_fingerprint()}"
+    return f"{ckpt}/query", f"{ckpt}/changes"
 
 
 SALE_STATE_SCHEMA = (
@@ -157,10 +165,10 @@ def maintain_fact(spark: SparkSession, folder: str, tables: Sequence[str],
                   snapshot_every: int = 20, files_per_trigger: int = 64) -> DataFrame:
     """Consume all available landed lines into the per-sale state, then
     return the current fact resolved from the change log."""
-    ckpt, out = _locations(spark, folder, name)
+    ckpt, changes = _locations(spark, folder, name)
     lines = stage_lines(stream_landed_tables(spark, folder, tables, files_per_trigger))
     per_sale = sale.collapse_to_sale(sale.filter_dwellings(lines, rules))
-    log = ChangeLog(spark, f"{out}/changes", snapshot_every)
+    log = ChangeLog(spark, changes, snapshot_every)
     _run(per_sale, log, ckpt)
     current = log.current(SALE_STATE_SCHEMA, ["id_mutation"])
     eligible = sale.with_unit_price(sale.filter_eligible_sales(current))
@@ -176,10 +184,10 @@ def maintain_communes(spark: SparkSession, folder: str, tables: Sequence[str],
                       name: str = "commune_stream", files_per_trigger: int = 64) -> DataFrame:
     """Consume all available landed lines into per-variant municipality
     state, then return the current municipality dimension."""
-    ckpt, out = _locations(spark, folder, name)
+    ckpt, changes = _locations(spark, folder, name)
     lines = stage_lines(stream_landed_tables(spark, folder, tables, files_per_trigger))
     variants = dimensions.commune_variants(lines)
-    log = ChangeLog(spark, f"{out}/changes")
+    log = ChangeLog(spark, changes)
     _run(variants, log, ckpt)
     current = log.current(VARIANT_STATE_SCHEMA,
                           ["code_commune", "nom_commune", "code_departement",
