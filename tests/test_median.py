@@ -84,3 +84,12 @@ def test_a_hot_group_spans_several_partitions(spark):
     assert spread >= 3
     sizes = [r[0] for r in placed.groupBy("_pid").count().select("count").collect()]
     assert max(sizes) < 0.5 * sum(sizes)
+
+
+def test_result_ignores_partition_count(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "commune string, annee int, v double")
+    results = [sorted(exact_medians(df, ["commune"], {"m": "v"}, partitions=p,
+                                    in_memory_limit=0).collect(), key=str)
+               for p in (1, 3, 16)]
+    assert results[0] == results[1] == results[2]
