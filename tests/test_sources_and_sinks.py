@@ -140,3 +140,18 @@ def test_latest_delivery_replaces_every_earlier_line(spark):
         key=str)
     again = apply_vintage_update(merged, update)
     assert sorted(again.collect(), key=str) == got
+
+
+def test_star_build_references_stored_marts(spark, scratch, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    src = LandedSource(spark, folder)
+    store = Store(spark, f"{scratch}/wh")
+    result = build.build_star(spark, src, store)
+    # The build folder holds only its test report; the marts are the tables
+    # stored once for these landed files.
+    assert store.tables_in(result.version) == ["quality_report"]
+    paths = store.table_paths(result.version)
+    assert set(paths) == set(build.MARTS)
+    assert all("/derived/" in p for p in paths.values())
+    again = build.build_star(spark, LandedSource(spark, folder), store)
+    assert store.table_paths(again.version) == paths
