@@ -27,8 +27,8 @@ _BUCKET = 32_768  # bits of one bitmap_construct_agg value
 
 
 def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of each window: the smallest hash of its groups of (window + 1) // 2 words."""
-    size = (window + 1) // 2
+    """The anchor of each window: the smallest hash of its groups of ``window // 2`` words."""
+    size = max(1, window // 2)
     groups = window_hashes(hashes, size)
     count = max(0, len(hashes) - window + 1)
     smallest = groups[:count].copy()
@@ -68,8 +68,8 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, bits: int = BIT
                      "doc_id bigint, hash array<bigint>, start array<int>", 256)
     windows = (found.select("doc_id", F.explode(F.arrays_zip("hash", "start")).alias("w"))
                .select("doc_id", "w.hash", "w.start"))
-    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return (windows.join(first.where("first < last").select("hash", "first"), "hash").where("first < doc_id")
+    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"))
+    return (windows.join(first, "hash").where("first < doc_id")
             .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
 
 
