@@ -5,11 +5,12 @@ and the triangle inequality tells which documents near a border must be compared
 across it. Three kinds of pivots are used in turn:
 
 1. Single n-grams. Unrelated texts are all at distance 1 from any document, so
-   documents can't serve as first pivots. But two similar sets must share one of
-   the first few n-grams in any common order, and a set belongs to the regions of
-   exactly these. With rare n-grams first, most regions hold one document, which
-   then has no partner.
-2. Documents that regions connect form a group. A group too large for one task
+   documents can't serve as first pivots. But in any common order of n-grams,
+   two similar sets share several of their first ones, and a set belongs to the
+   regions of exactly these. A document that meets others in too few regions has
+   no partner, and most have none.
+2. For the others, regions are formed anew with their rarest n-grams first.
+   Documents that regions connect form a group. A group too large for one task
    is cut into blocks, and each pair of blocks is joined on its own.
 3. Within a task, documents are the pivots: each cell is joined with the
    documents that the triangle inequality allows near it, and is split again until it
@@ -36,8 +37,6 @@ SIZE = 5
 PERCENT = 80
 # N-grams that one task compares at a time (about 30 bytes of memory each).
 BLOCK_GRAMS = 2_000_000
-# Cells of the table that estimates how common an n-gram is. It only sets the order.
-_CELL_BITS = 21
 _LEAF = 48
 _PIVOTS = 8
 
@@ -49,34 +48,17 @@ def gram_set(text: bytes | None, size: int = SIZE) -> np.ndarray:
     return np.unique(window_hashes(hashes, size, size)) if size else hashes
 
 
-def common_grams(documents: DataFrame, size: int = SIZE) -> np.ndarray:
-    """For each cell of hashes, the number of documents that have an n-gram in it, up to 65,535.
+def least_overlap(n: int, percent: int) -> int:
+    """N-grams that a set of ``n`` shares at least with any similar set."""
+    return (percent * n + 99) // 100
 
-    The table has the same size for any number of documents.
+
+def spare(n: int) -> int:
+    """N-grams by which a set's first ones exceed the number that makes sure of one in common.
+
+    Two similar sets then share as many as the smaller one has spare.
     """
-    slices = 64
-    width = (1 << _CELL_BITS) // slices
-
-    def count(rows: Iterable[tuple]) -> Iterator[tuple]:
-        table = np.zeros(1 << _CELL_BITS, np.uint16)
-        for (text,) in rows:
-            cell = gram_set(text, size) >> np.uint64(64 - _CELL_BITS)
-            table[cell] += table[cell] < 65_535
-        yield from ((i, table[i * width:(i + 1) * width].tobytes()) for i in range(slices))
-
-    def add(rows: Iterable[tuple]) -> Iterator[tuple]:
-        sums: dict[int, np.ndarray] = {}
-        for i, part in rows:
-            sums[i] = np.minimum(sums.get(i, np.uint32(0)) + np.frombuffer(part, np.uint16).astype(np.uint32), 65_535)
-        yield from ((i, total.astype(np.uint16).tobytes()) for i, total in sums.items())
-
-    texts = documents.select(F.col("text").cast("binary"))
-    parts = flat_map(flat_map(texts, count, "slice int, counts binary", 8).repartition("slice"), add,
-                     "slice int, counts binary", 8)
-    table = np.zeros((slices, width), np.uint16)
-    for i, part in parts.toLocalIterator():
-        table[i] = np.frombuffer(part, np.uint16)
-    return table.reshape(-1)
+    return max(1, n // 10)
 
 
 def _find(parent: list[int], x: int) -> int:
@@ -167,12 +149,26 @@ def _region_links(percent: int) -> Callable[[Iterable[tuple]], Iterator[tuple]]:
                 yield from joined(ids, sets)
                 region, ids, sets = at, [], []
             ids.append(node)
-            sets.append(np.frombuffer(grams, np.uint64))
+            sets.append(np.array(grams, np.int64).view(np.uint64))
         yield from joined(ids, sets)
 
     return run
 
 
+def _rare_regions(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect all ``sets`` (node, grams, n) with one of their first n-grams in common, rarest first."""
+    rows = sets.select("node", "n", F.explode("grams").alias("gram"))
+    common = rows.groupBy("gram").count()
+    kept = F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1
+    first = (rows.join(common, "gram").groupBy("node", "n")
+             .agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("grams"))
+             .select("node", F.explode(F.slice("grams", F.lit(1), kept.cast("int"))).alias("g"))
+             .where("g.count > 1").select("node", "g.gram"))
+    first = materialize(first, "regions")
+    centres = first.groupBy("gram").agg(F.min("node").alias("b"))
+    return first.join(centres, "gram").select(F.col("node").alias("a"), "b")
+
+
 def link_documents(documents: DataFrame, size: int = SIZE, percent: int = PERCENT,
                    block_grams: int = BLOCK_GRAMS) -> DataFrame:
     """doc_id, n_grams and component of each document.
@@ -184,18 +180,16 @@ def link_documents(documents: DataFrame, size: int = SIZE, percent: int = PERCEN
     have none and link with nothing. Rows that share a doc_id count as linked.
     Rows without a doc_id are listed with a null component.
     """
-    spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
-    common = spark.sparkContext.broadcast(common_grams(documents, size))
 
     def outline(text: bytes | None) -> dict:
         grams = gram_set(text, size)
         n = len(grams)
-        first = n - (percent * n + 99) // 100 + 1 if n else 0
-        order = np.lexsort((mixed(grams), common.value[grams >> np.uint64(64 - _CELL_BITS)]))[:first]
-        return {"n": n, "digest": xxhash.xxh3_128_digest(grams.tobytes()), "first": grams[order].view(np.int64)}
+        least = least_overlap(n, percent)
+        return {"n": n, "digest": xxhash.xxh3_128_digest(grams.tobytes()), "needed": spare(least),
+                "first": np.sort(mixed(grams))[:n - least + spare(n)].view(np.int64) if n else []}
 
-    kind = "struct<n:bigint,digest:binary,first:array<bigint>>"
+    kind = "struct<n:bigint,digest:binary,needed:int,first:array<bigint>>"
     outlines = materialize(documents.select("doc_id", text_function(outline, kind)("text").alias("o"))
                            .select("doc_id", "o.*"), "outlines")
     # One node for all documents with the same set: the smallest of their ids.
@@ -203,29 +197,28 @@ def link_documents(documents: DataFrame, size: int = SIZE, percent: int = PERCEN
     named = outlines.select("doc_id", "n", "digest").join(nodes, "digest", "left")
     once = outlines.where("n > 0").join(nodes.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi")
 
-    regions = once.select("doc_id", F.explode("first").alias("gram"))
-    shared = regions.groupBy("gram").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    groups = materialize(components(regions.join(shared.select("gram", "b"), "gram")
-                                    .select(F.col("doc_id").alias("a"), "b")), "groups")
+    regions = once.select(F.col("doc_id").alias("node"), "needed", F.explode("first").alias("gram"))
+    shared = regions.groupBy("gram").count().where("count > 1").select("gram")
+    active = (regions.join(shared, "gram", "left_semi").groupBy("node", "needed").count()
+              .where("count >= needed").select("node").distinct())
+    grams = text_function(lambda text: gram_set(text, size).view(np.int64), "array<bigint>")
+    sets = materialize(documents.join(active, F.col("doc_id") == F.col("node")).select("node", grams("text").alias("grams")),
+                       "sets").withColumn("n", F.size("grams"))
+    groups = materialize(components(_rare_regions(sets, percent)), "groups")
 
     # Groups beyond the size of a task are cut into blocks; every two blocks make a region.
-    members = groups.join(once.select("doc_id", "n"), F.col("node") == F.col("doc_id")).select("node", "component", "n")
+    members = groups.join(sets.select("node", "n"), "node")
     large = members.groupBy("component").agg(F.ceil(2 * F.sum("n") / block_grams).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), "blocks")
-    pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
-    pairs = F.when(F.col("blocks") <= 2, F.array(F.struct(F.lit(0).cast("bigint").alias("i"), F.lit(1).cast("bigint").alias("j")))) \
-        .otherwise(F.filter(pairs, lambda p: p["i"] < p["j"]))
-    placed = (members.join(large, "component").select("node", "component", F.explode(pairs).alias("pair"))
-              .groupBy("node").agg(F.collect_list(F.struct("component", "pair")).alias("regions")))
-
-    grams = text_function(lambda text: gram_set(text, size).tobytes(), "binary")
-    sets = (documents.join(placed, F.col("doc_id") == F.col("node"))
-            .select("node", grams("text").alias("grams"), "regions")
-            .select(F.explode("regions").alias("region"), "node", "grams")
-            .repartition("region").sortWithinPartitions("region", "node")
-            .select(F.to_json("region").alias("region"), "node", "grams"))
-    links = flat_map(sets, _region_links(percent), "a bigint, b bigint")
+    pair = F.when(F.col("blocks") <= 2, F.array(F.array(F.lit(0), F.lit(1)))).otherwise(F.filter(
+        F.transform(F.expr("sequence(0, cast(blocks - 1 as int))"),
+                    lambda other: F.array_sort(F.array(block.cast("int"), other))),
+        lambda p: p[0] < p[1]))
+    placed = (members.join(large, "component").select("node", "component", F.explode(pair).alias("pair"))
+              .withColumn("region", F.concat_ws(" ", "component", F.col("pair").cast("array<string>"))))
+    placed = (sets.join(placed, "node").select("region", "node", "grams")
+              .repartition("region").sortWithinPartitions("region", "node"))
+    links = flat_map(placed, _region_links(percent), "a bigint, b bigint")
     found = components(links).withColumnRenamed("node", "_node")
     return (named.join(found, F.col("node") == F.col("_node"), "left")
             .select("doc_id", F.col("n").alias("n_grams"),

@@ -127,7 +127,7 @@ def test_benchmark_passages(texts, spark, data_dir, block):
 def test_passages_are_cut_and_little_else_is_dropped(spark):
     passage = " ".join(f"w{i}" for i in range(12))
     rows = [(1, f"Before, {passage}! After: it goes on and on.", "a"), (2, passage, "a"), (3, None, "a"), (4, "clean  text", None)]
-    got = by_id(decontamination.remove_passages(table(spark, rows), spark.createDataFrame([(1, passage)], "item_id int, text string"), 0.6))
+    got = by_id(decontamination.remove_passages(table(spark, rows), spark.createDataFrame([(1, passage)], "item_id int, text string"), 0.7))
     assert {i: r["text"] for i, r in got.items()} == {1: "Before, ! After: it goes on and on.", 3: None, 4: "clean  text"}
     assert got[4]["copies"] == 1
 
