@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salegrain.functions.frames import materialize
+from salegrain.functions.frames import checked_broadcast, materialize
 from salegrain.llm.components import components
 from salegrain.llm.words import flat_map, lowered_words, mixed, text_function, window_hashes, word_hashes
 
@@ -195,14 +195,16 @@ def link_documents(documents: DataFrame, size: int = SIZE, percent: int = PERCEN
     # One node for all documents with the same set: the smallest of their ids.
     nodes = outlines.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     named = outlines.select("doc_id", "n", "digest").join(nodes, "digest", "left")
-    once = outlines.where("n > 0").join(nodes.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi")
+    # Both broadcasts below are of ids only, and give way to a shuffled join if there are too many.
+    copies = named.where("doc_id > node").select("doc_id", "digest").distinct()
+    once = outlines.where("n > 0 and doc_id is not null").join(checked_broadcast(copies), ["doc_id", "digest"], "left_anti")
 
     regions = once.select(F.col("doc_id").alias("node"), "needed", F.explode("first").alias("gram"))
     shared = regions.groupBy("gram").count().where("count > 1").select("gram")
     active = (regions.join(shared, "gram", "left_semi").groupBy("node", "needed").count()
               .where("count >= needed").select("node").distinct())
     grams = text_function(lambda text: gram_set(text, size).view(np.int64), "array<bigint>")
-    sets = materialize(documents.join(active, F.col("doc_id") == F.col("node")).select("node", grams("text").alias("grams")),
+    sets = materialize(documents.join(checked_broadcast(active), F.col("doc_id") == F.col("node")).select("node", grams("text").alias("grams")),
                        "sets").withColumn("n", F.size("grams"))
     groups = materialize(components(_rare_regions(sets, percent)), "groups")
 
