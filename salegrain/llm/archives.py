@@ -99,7 +99,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     rows = (rows.join(copied, "digest", "left")
             .withColumn("response", F.when(F.col("page_id") != F.col("response"), F.col("response")))
             .withColumn("shard", F.element_at(F.lit(shards), bin_ + 1))
-            .repartition("shard").sortWithinPartitions("shard", F.col("page_id").asc_nulls_first(), "url", "digest")
+            .repartition(shards[-1] + 1, "shard").sortWithinPartitions("shard", F.col("page_id").asc_nulls_first(), "url", "digest")
             .select("shard", "page_id", "url", "payload", "response"))
 
     def write(records: Iterable[tuple]) -> Iterator[tuple]:
@@ -191,7 +191,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                            _page_number(headers.get("warc-refers-to")))
 
     files = spark.read.parquet(f"{folder}/manifest").select("file")
-    return flat_map(files.repartition("file"), read,
+    # A name is small but its file isn't: one task each.
+    return flat_map(files.repartition(max(1, files.count())), read,
                     "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, "
                     "record_type string, refers_to bigint", 64)
 
