@@ -149,7 +149,7 @@ def _region_links(percent: int) -> Callable[[Iterable[tuple]], Iterator[tuple]]:
                 yield from joined(ids, sets)
                 region, ids, sets = at, [], []
             ids.append(node)
-            sets.append(np.array(grams, np.int64).view(np.uint64))
+            sets.append(grams.view(np.uint64))
         yield from joined(ids, sets)
 
     return run

@@ -73,13 +73,13 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, bits: int = BIT
             .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
 
 
-def _without(words: list[bytes], starts: list[int] | None, window: int) -> list[bytes]:
+def _without(words: list[bytes], starts: np.ndarray | None, window: int) -> list[bytes]:
     """The words that no window from ``starts`` covers."""
-    if not starts:
+    if starts is None:
         return words
     edge = np.zeros(len(words) + 1, np.int64)
-    np.add.at(edge, np.array(starts), 1)
-    np.add.at(edge, np.array(starts) + window, -1)
+    np.add.at(edge, starts, 1)
+    np.add.at(edge, starts + window, -1)
     return [word for word, depth in zip(words, np.cumsum(edge)) if not depth]
 
 
@@ -94,7 +94,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, bits: int = BITMA
     """
     starts = repeated_windows(documents, window, bits).withColumnRenamed("doc_id", "_id")
 
-    def cut(text: bytes | None, starts: list[int] | None) -> dict:
+    def cut(text: bytes | None, starts: np.ndarray | None) -> dict:
         words = plain_words(text)
         kept = _without(words, starts, window)
         return {"n_words": len(words), "n_removed": len(words) - len(kept),

@@ -62,7 +62,10 @@ def window_hashes(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
 
 
 def values_of(column: pa.Array, step: int = 256) -> Iterator:
-    """The values of an Arrow column, converted a few at a time."""
+    """The values of an Arrow column, converted a few at a time; lists of integers as NumPy arrays."""
+    if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type):
+        yield from (v.values.to_numpy(zero_copy_only=False) if v.is_valid else None for v in column)
+        return
     for start in range(0, len(column), step):
         yield from column.slice(start, step).to_pylist()
 
