@@ -58,11 +58,9 @@ def fit(texts: list[bytes], labels: list[int], decay: float = 0.02) -> ToxicityM
     y = np.array(labels, float)
     if not len(y) or y.min() == y.max():
         return ToxicityModel(np.zeros(1 << _BITS), 0.0 if not len(y) else 4.0 * (2 * y[0] - 1))
-    sets = [grams(t) for t in texts]
-    row = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
-    gram = np.concatenate(sets)
-    toxic = np.bincount(gram, y[row], 1 << _BITS)
-    clean = np.bincount(gram, minlength=1 << _BITS) - toxic
+    toxic, clean = np.zeros(1 << _BITS), np.zeros(1 << _BITS)
+    for text, label in zip(texts, labels):
+        (toxic if label else clean)[grams(text)] += 1
     ratio = np.log((toxic + 1) / (y.sum() + 2)) - np.log((clean + 1) / (len(y) - y.sum() + 2))
     # N-grams that tell the most: far from even, and not by a few texts' chance.
     telling = np.abs(ratio) * np.sqrt(toxic + clean)
@@ -70,7 +68,10 @@ def fit(texts: list[bytes], labels: list[int], decay: float = 0.02) -> ToxicityM
     chosen = np.zeros(1 << _BITS, bool)
     chosen[np.argsort(-telling, kind="stable")[:_FEATURES]] = True
     chosen &= telling > 0
-    row, gram = row[chosen[gram]], gram[chosen[gram]]
+    # N-grams are made again rather than kept: only the chosen ones of all texts fit in little memory.
+    sets = [found[chosen[found]] for found in map(grams, texts)]
+    row = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+    gram = np.concatenate(sets)
 
     value = ratio[gram]
     size = np.maximum(1.0, np.sqrt(np.bincount(row, value**2, len(y)).mean()))
