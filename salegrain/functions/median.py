@@ -2,25 +2,17 @@
 
 Spark's built-in ``median`` / ``percentile`` gathers every value of a group
 into one aggregation buffer, so a municipality holding a third of all sales
-would be sorted by a single task. Here the values are sorted once across the
-cluster instead:
-
-1. ``repartitionByRange`` on (group, value) cuts the global order into
-   partitions of similar size; a hot group simply spans several of them.
-2. Within each partition the rows are sorted, and
-   ``monotonically_increasing_id`` gives each row its partition and position
-   inside it. These sorted (group, value, partition, position) rows are
-   written once to the shared checkpoint folder and read back, so every later
-   step sees the same order however often a task is retried (range bounds are
-   sampled from the input, so recomputing them could move rows). Adding the
-   sizes of the partitions before it (one small aggregate, one row per
-   partition) gives each row its global position.
-3. Rows of a group occupy consecutive global positions, so the first position
-   and the count of each group (one hash aggregate with map-side combine)
-   locate its middle row or rows.
-4. Those one or two rows per group are picked with an equi-join on the
-   position (the target positions are broadcast when a count shows they are
-   few), and averaged when the count is even.
+would be handled by a single task. Here equal values are counted first and
+only the values around the middle are put in order:
+
+1. One hash aggregate, combined map-side, counts the rows of each distinct
+   value of a group. However often a value occurs, it becomes one row.
+2. Values fall into narrow bands, each about a thousandth wide. The counts of
+   a group's bands, added up in order, show which band holds the middle
+   position (or which two hold the middle positions of an even count). A group
+   has a limited number of bands whatever its size.
+3. Only the values of those bands are ordered, and their counts lead to the
+   middle value or values.
 
 The result is exact: the middle value, or the mean of the two middle values,
 interpolated as ``lo + (hi - lo) / 2``.
@@ -33,14 +25,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salegrain.functions.frames import checked_broadcast, join_on_keys, materialize
+from salegrain.functions.frames import join_on_keys
 
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
-# Largest group, in values, whose median is taken inside a single task; a
-# session can lower or raise it with this setting.
-IN_MEMORY_LIMIT = 1_000_000
-IN_MEMORY_LIMIT_CONF = "salegrain.median.inMemoryLimit"
+# Bands for each unit of the natural logarithm.
+BANDS_PER_LOG_UNIT = 1000
 
 
 def _col(c: Column | str) -> Column:
@@ -48,86 +36,55 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column | str],
-                  partitions: int | None = None, in_memory_limit: int | None = None,
                   aggregates: Sequence[Column] = ()) -> DataFrame:
     """Exact median of each value column per group of ``by``.
 
     Returns the ``by`` columns, one column per key of ``values`` and one per
     extra aggregate of ``aggregates`` (computed over the same groups). Without
     extra aggregates there is one row per group with at least one non-NULL
-    value; with them, one row per group. NULL values are ignored; NULL group
-    keys form groups of their own. With an empty ``by`` there is at most one
-    row.
-
-    The size of the largest group is counted first (one hash aggregate). When
-    no group holds more than ``in_memory_limit`` rows (default: the session
-    setting ``salegrain.median.inMemoryLimit``, else 1,000,000), each group's
-    values fit comfortably in one task: they are sorted there, in the same
-    aggregate as the extra aggregates. Otherwise the distributed selection
-    described above runs and the extra aggregates are joined to it. Both
-    paths interpolate the same way.
+    value; with them, one row per group. NULL and NaN values are ignored; NULL
+    group keys form groups of their own. With an empty ``by`` there is at most
+    one row.
     """
-    by = list(by)
-    names = list(values)
-    aggregates = list(aggregates)
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if in_memory_limit is None:
-        in_memory_limit = int(spark.conf.get(IN_MEMORY_LIMIT_CONF, str(IN_MEMORY_LIMIT)))
-
-    largest = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-               .agg(F.max("_n")).collect()[0][0]) or 0
-    if largest <= in_memory_limit:
-        # Every group fits in one task: sort its values there and take the
-        # middle one or two.
-        sorted_values = [F.sort_array(F.collect_list(_clean(values[n]))).alias(f"_s{i}")
-                         for i, n in enumerate(names)]
-        grouped = df.groupBy(*by).agg(*sorted_values, *aggregates)
-        extra = [c for c in grouped.columns[len(by) + len(names):]]
-        out = grouped.select(*by, *[_middle_of(f"_s{i}").alias(n) for i, n in enumerate(names)],
-                             *extra)
-        if not aggregates:
-            out = out.where(F.coalesce(*[F.col(n).isNotNull() for n in names]))
-        return out
-
-    if len(names) == 1:
-        long = df.select(*by, F.lit(0).alias("_m"), _clean(values[names[0]]).alias("_v"))
-    else:
-        pairs = F.array(*[F.struct(F.lit(i).alias("_m"), _clean(values[n]).alias("_v"))
-                          for i, n in enumerate(names)])
-        long = (df.select(*by, F.explode(pairs).alias("_p"))
-                .select(*by, "_p._m", "_p._v"))
-    long = long.where(F.col("_v").isNotNull())
-
-    ordered = sorted_with_positions(long, [*by, "_m", "_v"], n_parts)
-
-    # One row per partition: how many rows come before it in the global order.
-    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_off"))
-    positioned = (ordered.join(F.broadcast(offsets), "_pid")
-                  .select(*by, "_m", "_v", (F.col("_off") + F.col("_pos")).alias("_g")))
-
-    stats = positioned.groupBy(*by, "_m").agg(F.min("_g").alias("_first"),
-                                              F.count(F.lit(1)).alias("_n"))
-    targets = stats.select(
-        *by, "_m",
-        F.explode(F.array_distinct(F.array(
-            F.expr("_first + (_n - 1) div 2"),
-            F.expr("_first + _n div 2")))).alias("_g"))
-
-    # Targets are at most two rows per group: written and counted first, they
-    # are broadcast when few, and the sorted values are never shuffled again.
-    picked = positioned.select("_g", "_v").join(checked_broadcast(targets), "_g")
-    middle = picked.groupBy(*by, "_m").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    middle = middle.select(*by, "_m", _interpolate().alias("_med"))
-    medians = _widen(middle, by, names)
+    by, names = list(by), list(values)
+    keys = [*by, "_m"]
+    pairs = F.array(*[F.struct(F.lit(i).alias("_m"), _clean(values[n]).alias("_v"))
+                      for i, n in enumerate(names)])
+    counts = (df.select(*by, F.explode(pairs).alias("_p")).select(*by, "_p._m", "_p._v")
+              .where(F.col("_v").isNotNull())
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_rows"))
+              .withColumn("_band", _band("_v")))
+
+    group = Window.partitionBy(*keys)
+    bands = (counts.groupBy(*keys, "_band").agg(F.sum("_rows").alias("_held"))
+             .withColumn("_before", _rows_before("_held", group.orderBy("_band")))
+             .withColumn("_n", F.sum("_held").over(group))
+             .withColumn("_low", F.expr("(_n - 1) div 2"))
+             .withColumn("_high", F.expr("_n div 2"))
+             .where((F.col("_before") <= F.col("_high"))
+                    & (F.col("_before") + F.col("_held") > F.col("_low"))))
+
+    near = join_on_keys(counts, bands, [*keys, "_band"], "inner")
+    start = F.col("_before") + _rows_before("_rows", Window.partitionBy(*keys, "_band").orderBy("_v"))
+    near = near.withColumn("_start", start)
+
+    def value_at(measure: int, position: str) -> Column:
+        here = (F.col("_start") <= F.col(position)) & (F.col(position) < F.col("_start") + F.col("_rows"))
+        return F.max(F.when((F.col("_m") == measure) & here, F.col("_v")))
+
+    middle = near.groupBy(*by).agg(*[
+        value_at(i, position).alias(f"{position}{i}")
+        for i in range(len(names)) for position in ("_low", "_high")])
+    medians = middle.select(*by, *[
+        (F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * 0.5).alias(n)
+        for i, n in enumerate(names)])
+    if not by:
+        # An aggregate without groups has a row even when there is no value.
+        medians = medians.where(F.coalesce(*names).isNotNull())
     if not aggregates:
         return medians
     plain = df.groupBy(*by).agg(*aggregates)
-    extra = plain.columns[len(by):]
-    return join_on_keys(plain, medians, by).select(*by, *names, *extra)
+    return join_on_keys(plain, medians, by).select(*by, *names, *plain.columns[len(by):])
 
 
 def _clean(value: Column | str) -> Column:
@@ -136,46 +93,16 @@ def _clean(value: Column | str) -> Column:
     return F.when(~F.isnan(v), v)
 
 
-def _middle_of(sorted_col: str) -> Column:
-    """Median of a sorted array: NULL when empty, else the middle value or
-    the interpolation of the two middle values."""
-    lo = F.expr(f"element_at({sorted_col}, cast((size({sorted_col}) - 1) div 2 + 1 AS INT))")
-    hi = F.expr(f"element_at({sorted_col}, cast(size({sorted_col}) div 2 + 1 AS INT))")
-    return F.when(F.size(sorted_col) > 0, lo + (hi - lo) * 0.5)
-
-
-def sorted_with_positions(df: DataFrame, order: Sequence[str], partitions: int) -> DataFrame:
-    """The rows range-partitioned and sorted by ``order``, each with its
-    partition (_pid) and position inside it (_pos), written once to the
-    checkpoint folder and read back so the positions never change."""
-    ordered = (df.repartitionByRange(partitions, *order)
-               .sortWithinPartitions(*order)
-               .withColumn("_rid", F.monotonically_increasing_id()))
-    ordered = ordered.select(
-        *df.columns,
-        F.shiftright("_rid", _POSITION_BITS).alias("_pid"),
-        (F.col("_rid") - F.shiftleft(F.shiftright("_rid", _POSITION_BITS),
-                                     _POSITION_BITS)).alias("_pos"))
-    return materialize(ordered, "sorted-values")
-
-
-def _interpolate():
-    """The median from the two middle values (equal for an odd count)."""
-    return F.col("_lo") + (F.col("_hi") - F.col("_lo")) * 0.5
-
-
-def _widen(middle: DataFrame, by: list[str], names: list[str]) -> DataFrame:
-    """One column per measure from (group, measure number, median) rows."""
-    if len(names) == 1:
-        return middle.select(*by, F.col("_med").alias(names[0]))
-    return middle.groupBy(*by).agg(*[
-        F.max(F.when(F.col("_m") == i, F.col("_med"))).alias(n) for i, n in enumerate(names)])
+def _band(value: str) -> Column:
+    """The number of the value's band; a larger value never has a smaller one."""
+    v = F.col(value)
+    return F.signum(v) * F.floor(F.log1p(F.abs(v)) * BANDS_PER_LOG_UNIT)
 
 
-def exact_median(df: DataFrame, by: Sequence[str], value: Column | str,
-                 alias: str = "median", partitions: int | None = None) -> DataFrame:
-    """Exact median of one column per group of ``by``; see :func:`exact_medians`."""
-    return exact_medians(df, by, {alias: value}, partitions)
+def _rows_before(rows: str, ordered: Window) -> Column:
+    """The total of ``rows`` over the rows before this one in the window."""
+    running = F.sum(rows).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return running - F.col(rows)
 
 
 def approx_median(value: Column | str, relative_error: float = 0.001) -> Column:

@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal numeral: optional sign, digits, optional point and fraction.
-# No exponent, no thousands separator, no blanks.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# No exponent, no thousands separator, no blanks, no line break after it.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # A date written year, month, day, with '-' or '/' between the parts.
-DATE_PATTERN = r"^[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}$"
+DATE_PATTERN = r"^[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:

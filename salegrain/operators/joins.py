@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salegrain.functions.frames import checked_broadcast
+from salegrain.functions.money import sum_money
 from salegrain.functions.ratios import safe_ratio
 
 STAR_COLUMNS = [
@@ -15,9 +16,6 @@ STAR_COLUMNS = [
     "code_departement", "issue_de_fusion", "libelle", "ordre_affichage",
 ]
 
-# Money is summed as a decimal so totals do not depend on row order.
-MONEY = "decimal(28,6)"
-
 
 def star_join(fact: DataFrame, dates: DataFrame, communes: DataFrame,
               types: DataFrame, how: str = "left") -> DataFrame:
@@ -48,7 +46,7 @@ def per_sale_line_totals(lines: DataFrame) -> DataFrame:
     and its number of lines (``_lines``). A hash aggregate combined
     map-side; reconciliation joins this instead of every line."""
     return lines.groupBy("id_mutation").agg(
-        F.sum(F.col("valeur_fonciere").cast(MONEY)).alias("_v"),
+        sum_money(F.col("valeur_fonciere")).alias("_v"),
         F.count(F.lit(1)).alias("_lines"))
 
 
@@ -66,7 +64,7 @@ def line_totals_of_retained_sales(lines: DataFrame, fact: DataFrame,
 
 def _tagged_prices(lines_or_fact: DataFrame, tag: str) -> DataFrame:
     return lines_or_fact.select(F.lit(tag).alias("_src"),
-                                F.col("valeur_fonciere").cast(MONEY).alias("_v"))
+                                F.col("valeur_fonciere").alias("_v"))
 
 
 def compare_totals(retained: DataFrame, fact: DataFrame) -> DataFrame:
@@ -80,8 +78,8 @@ def compare_totals(retained: DataFrame, fact: DataFrame) -> DataFrame:
              else _tagged_prices(retained, "naive"))
     both = naive.unionByName(_tagged_prices(fact, "correct"))
     return both.agg(
-        F.sum(F.when(F.col("_src") == "naive", F.col("_v"))).cast("double").alias("naive_total"),
-        F.sum(F.when(F.col("_src") == "correct", F.col("_v"))).cast("double").alias("correct_total"))
+        sum_money(F.when(F.col("_src") == "naive", F.col("_v"))).alias("naive_total"),
+        sum_money(F.when(F.col("_src") == "correct", F.col("_v"))).alias("correct_total"))
 
 
 def dedup_effect(lines: DataFrame, fact: DataFrame,
@@ -91,7 +89,7 @@ def dedup_effect(lines: DataFrame, fact: DataFrame,
     the line count is the sum of the per-sale line counts."""
     per_sale = per_sale_line_totals(lines) if per_sale is None else per_sale
     retained = line_totals_of_retained_sales(lines, fact, per_sale)
-    tagged = (per_sale.select(F.lit("line").alias("_src"), F.lit(None).cast(MONEY).alias("_v"),
+    tagged = (per_sale.select(F.lit("line").alias("_src"), F.lit(None).cast("double").alias("_v"),
                               F.col("_lines").alias("_n"))
               .unionByName(retained.select(F.lit("naive").alias("_src"), "_v",
                                            F.lit(0).cast("long").alias("_n")))
@@ -99,8 +97,8 @@ def dedup_effect(lines: DataFrame, fact: DataFrame,
     totals = tagged.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("staged_lines"),
         F.count_if(F.col("_src") == "correct").alias("sales"),
-        F.sum(F.when(F.col("_src") == "naive", F.col("_v"))).cast("double").alias("naive_total"),
-        F.sum(F.when(F.col("_src") == "correct", F.col("_v"))).cast("double").alias("correct_total"))
+        sum_money(F.when(F.col("_src") == "naive", F.col("_v"))).alias("naive_total"),
+        sum_money(F.when(F.col("_src") == "correct", F.col("_v"))).alias("correct_total"))
     return totals.select(
         "staged_lines", "sales", "naive_total", "correct_total",
         ((safe_ratio("naive_total", "correct_total") - 1) * 100).alias("overstatement_pct"))

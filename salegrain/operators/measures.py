@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from salegrain.functions.frames import join_on_keys
 from salegrain.functions.median import exact_medians
+from salegrain.functions.money import sum_money
 from salegrain.functions.ratios import relative_change, safe_ratio, share
-from salegrain.operators.joins import MONEY
 from salegrain.rules import HOUSE
 
 # Base measures and the fact column each one reads.
@@ -84,8 +84,7 @@ def _plain_aggregates(measures: Sequence[str]):
     if "sales_count" in measures:
         out.append(F.count(F.lit(1)).alias("sales_count"))
     if "transaction_volume" in measures:
-        out.append(F.sum(F.col("valeur_fonciere").cast(MONEY)).cast("double")
-                   .alias("transaction_volume"))
+        out.append(sum_money(F.col("valeur_fonciere")).alias("transaction_volume"))
     if "house_sales" in measures:
         out.append(F.count_if(F.col("type_bien_key") == HOUSE).alias("house_sales"))
     return out
@@ -97,10 +96,8 @@ def slice_measures(df: DataFrame, by: Sequence[str],
     """Evaluate several measures at once for every group of ``by`` among the
     rows that pass ``where``.
 
-    Counts, sums and medians come from one aggregate when every group is
-    small enough to sort in a task; otherwise the medians share one
-    distributed sort and are joined to the counts on the group columns, NULL
-    keys matching.
+    Counts and sums come from one aggregate. The medians share one selection
+    and are joined to it on the group columns, NULL keys matching.
     """
     by = list(by)
     df = restrict(df, where)

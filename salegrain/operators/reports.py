@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salegrain.functions.frames import checked_broadcast, join_on_keys
 from salegrain.functions.median import approx_median, exact_medians
+from salegrain.functions.money import sum_money
 from salegrain.functions.ratios import relative_change, safe_ratio
 from salegrain.operators.dimensions import type_display_order
 from salegrain.operators.measures import (gap_to_benchmark, house_share, index_base_100,
@@ -277,12 +278,11 @@ def off_plan_share(lines: DataFrame) -> DataFrame:
         F.max("valeur_fonciere").alias("price"),
         (F.count_if(F.col("nature_mutation") == OFF_PLAN_NATURE) > 0).alias("off_plan"))
     priced = per_sale.where(F.col("price") > 0)
-    money = F.col("price").cast("decimal(28,6)")
     totals = priced.agg(
         F.count(F.lit(1)).alias("sales"),
-        F.sum(money).cast("double").alias("volume"),
+        sum_money(F.col("price")).alias("volume"),
         F.count_if("off_plan").alias("off_plan_sales"),
-        F.sum(F.when(F.col("off_plan"), money)).cast("double").alias("off_plan_volume"))
+        sum_money(F.when(F.col("off_plan"), F.col("price"))).alias("off_plan_volume"))
     return totals.select(
         "sales", "volume", "off_plan_sales",
         F.coalesce("off_plan_volume", F.lit(0.0)).alias("off_plan_volume"),
@@ -317,3 +317,26 @@ def commune_index_by_year(fact: DataFrame, base_year: int = 2020, min_sales: int
         "base_median_price_m2",
         F.when(enough, F.lit(100.0) * safe_ratio("median_price_m2", "base_median_price_m2"))
         .alias("index_100"))
+
+
+def price_growth_ranking(fact: DataFrame, start_year: int = 2021, end_year: int = 2024,
+                         min_sales: int = 30) -> DataFrame:
+    """Municipalities ranked by the change of their median price per m2 between
+    two years, highest growth first, equal growth by municipality code. Only
+    those with at least ``min_sales`` sales in both years are listed."""
+    sales = with_year(fact).where(F.col("commune_key").isNotNull())
+
+    def of_year(year: int, side: str) -> DataFrame:
+        measures = slice_measures(sales.where(F.col("annee") == year), ["commune_key"],
+                                  ["sales_count", "median_price_m2"])
+        return measures.where(F.col("sales_count") >= min_sales).select(
+            "commune_key", F.col("sales_count").alias(f"{side}_sales_count"),
+            F.col("median_price_m2").alias(f"{side}_median_price_m2"))
+
+    start = F.col("start_median_price_m2")
+    both = (of_year(start_year, "start").join(of_year(end_year, "end"), "commune_key")
+            .withColumn("growth", (F.col("end_median_price_m2") - start) / start))
+    order = Window.orderBy(F.col("growth").desc(), F.col("commune_key"))
+    return both.select(F.row_number().over(order).cast("int").alias("rank"), "commune_key",
+                       "start_sales_count", "end_sales_count", "start_median_price_m2",
+                       "end_median_price_m2", "growth")

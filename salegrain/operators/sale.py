@@ -148,10 +148,7 @@ def fct_mutation(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
                   .where(F.col("nb_locaux_batis") == 1)
                   .select("id_mutation"))
     candidates = with_unit_price(_single_line_sales(dwellings).where(_sale_ok()))
-    # Both sides are keyed by sale id and grow with the data: a shuffled hash
-    # join lets the two scans run side by side instead of one after the other.
-    kept = candidates.where(in_price_bounds(rules)).join(
-        single_ids.hint("shuffle_hash"), "id_mutation", "left_semi")
+    kept = candidates.where(in_price_bounds(rules)).join(single_ids, "id_mutation", "left_semi")
     return assign_keys(kept)
 
 
@@ -174,7 +171,7 @@ def fct_mutation_for_rule_sets(lines: DataFrame, rule_sets: Sequence[Rules]) ->
     candidates = with_unit_price(_single_line_sales(typed).where(_sale_ok()))
     lower = min(r.surface_bati_min for r in rule_sets)
     candidates = candidates.where(F.col("surface_bati") > F.lit(lower))
-    joined = candidates.join(counts.hint("shuffle_hash"), "id_mutation")
+    joined = candidates.join(counts, "id_mutation")
     tags = F.array(*[
         F.when((F.col(f"_n{i}") == 1)
                & (F.col("surface_bati") > F.lit(r.surface_bati_min))
@@ -185,6 +182,26 @@ def fct_mutation_for_rule_sets(lines: DataFrame, rule_sets: Sequence[Rules]) ->
     return assign_keys(tagged, leading=["rule_set"])
 
 
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The sales on which two versions of the fact differ, one row each.
+
+    ``change`` is 'added', 'removed' or 'changed' (any column differs; two
+    NULLs are equal). The fact columns hold the sale as it is after, or as it
+    was when it is removed; the former price and price per square metre follow
+    (NULL for an added sale). Sale ids are unique in a fact, so this is one
+    join on the id.
+    """
+    b, a = (df.select("id_mutation", F.struct(*FACT_COLUMNS).alias(side))
+            for df, side in ((before, "_before"), (after, "_after")))
+    both = b.join(a, "id_mutation", "full").where(~F.col("_before").eqNullSafe(F.col("_after")))
+    change = (F.when(F.col("_before").isNull(), "added").when(F.col("_after").isNull(), "removed")
+              .otherwise("changed"))
+    return (both.select(change.alias("change"), F.coalesce("_after", "_before").alias("_sale"), "_before")
+            .select("change", *[F.col(f"_sale.{c}").alias(c) for c in FACT_COLUMNS],
+                    F.col("_before.valeur_fonciere").alias("previous_valeur_fonciere"),
+                    F.col("_before.prix_m2").alias("previous_prix_m2")))
+
+
 # Stages of the retention funnel, in the order the rules apply.
 FUNNEL_STAGES = [
     "no_dwelling_line", "several_dwelling_lines", "not_a_sale",

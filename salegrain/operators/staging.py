@@ -7,6 +7,8 @@ it never shuffles and is recomputed wherever it is used instead of stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,9 @@ TYPED_COLUMNS = {
 }
 
 
-def stage_lines(raw: DataFrame) -> DataFrame:
-    """Typed lines: 17 columns, lenient casts, rooms renamed, no NULL ids."""
+def stage_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed lines: 17 columns, lenient casts, rooms renamed, no NULL ids.
+    Further raw columns named in ``keep`` follow unchanged."""
     return raw.where(F.col("id_mutation").isNotNull()).select(
         "id_mutation",
         parse_date("date_mutation").alias("date_mutation"),
@@ -50,6 +53,7 @@ def stage_lines(raw: DataFrame) -> DataFrame:
         parse_integer("nombre_lots").alias("nombre_lots"),
         parse_decimal("longitude").alias("longitude"),
         parse_decimal("latitude").alias("latitude"),
+        *keep,
     )
 
 

@@ -1,11 +1,11 @@
 """The warehouse jobs: build the star, check it, report on it, publish it.
 
 ``build_star`` is the nightly build. It stages the landed lines (a view,
-never stored), builds the four marts (each stored once per version of the
-landed files), runs the 24 data tests on the stored marts, and publishes a
-new version of the star: its manifest, written last, names the four marts
-and sits beside the test report. Readers (``control_figures``, the exports) open the
-newest published version read-only and never rebuild anything.
+never stored), builds and stores the four marts, runs the 24 data tests on the
+stored marts, and publishes all of it as a new version of the star, whose
+manifest is written last. Every build computes every mart again. Readers
+(``control_figures``, the exports) open the newest published version
+read-only, fail when there is none, and never build anything.
 """
 
 from __future__ import annotations
@@ -13,26 +13,28 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salegrain.operators import joins, quality, reports
+from salegrain.operators import dimensions, joins, quality, reports, sale
 from salegrain.operators.staging import rejected_values, staging_rejects
 from salegrain.plans.source import LandedSource
 from salegrain.plans.store import MANIFEST_COLUMNS, MissingOutput, Store
-from salegrain.rules import DEFAULT_RULES, Rules
 
 log = logging.getLogger(__name__)
 
 STAR = "star"
 MARTS = ["fct_mutation", "dim_commune", "dim_date", "dim_type_bien"]
 QUALITY = "quality_report"
+DEDUP_EFFECT = "dedup_effect"
+CONTROL_FIGURES = "control_figures"
 
 
 @dataclass
 class BuildResult:
     version: str
     manifest: DataFrame
+    marts: dict[str, DataFrame]
     report: DataFrame
 
     @property
@@ -40,35 +42,33 @@ class BuildResult:
         return self.manifest.select("table_name", "row_count")
 
 
-def build_star(spark: SparkSession, source: LandedSource, store: Store,
-               rules: Rules = DEFAULT_RULES) -> BuildResult:
+def build_star(source: LandedSource, store: Store, group: str = STAR) -> BuildResult:
     """Build, store and test the star; publish it whole.
 
-    The published version holds the four marts and the test report. Failing
-    tests are logged and reported, and do not stop the build, so the report
-    always covers every test.
+    The published version holds the four marts, the deduplication figures of
+    the lines they were built from, and the test report. Failing tests are
+    logged and reported, and do not stop the build, so the report always
+    covers every test.
     """
-    version = store.begin(STAR)
-    marts = source.marts()
-    # Marts the source already stored for this version of the landed files
-    # are referenced, not copied; any other mart is written into the build.
-    refs = {n: source.stored_paths[n] for n in MARTS if n in source.stored_paths}
-    for name, df in marts.items():
-        if name not in refs:
-            store.write(version, name, df)
-    stored = {n: store.read(refs.get(n, f"{version}/{n}")) for n in MARTS}
-    totals = joins.compare_totals(
-        joins.line_totals_of_retained_sales(source.lines, stored["fct_mutation"],
-                                            source.per_sale_totals),
-        stored["fct_mutation"])
-    store.write(version, QUALITY, quality.quality_report(stored, totals, rules).coalesce(1))
-    manifest = store.commit(version, MARTS, refs=refs)
-    report = store.read(f"{version}/{QUALITY}")
-    failing = report.where(~F.col("passed")).collect()
-    for row in failing:
+    version = store.begin(group)
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return store.read(store.write(version, name, df))
+
+    fact = keep("fct_mutation", sale.fct_mutation(source.lines, source.rules))
+    marts = {
+        "fct_mutation": fact,
+        "dim_commune": keep("dim_commune", dimensions.dim_commune(source.lines)),
+        "dim_date": keep("dim_date", dimensions.dim_date(fact)),
+        "dim_type_bien": keep("dim_type_bien", dimensions.dim_type_bien(fact)),
+    }
+    totals = keep(DEDUP_EFFECT, joins.dedup_effect(source.lines, fact).coalesce(1))
+    report = keep(QUALITY, quality.quality_report(marts, totals, source.rules).coalesce(1))
+    manifest = store.commit(version, MARTS)
+    for row in report.where(~F.col("passed")).collect():
         log.warning("data test failed: %s %s.%s (%d rows)", row.test, row.table_name,
                     row.column_name, row.failures)
-    return BuildResult(version, manifest, report)
+    return BuildResult(version, manifest, marts, report)
 
 
 def open_star(store: Store) -> dict[str, DataFrame]:
@@ -76,40 +76,29 @@ def open_star(store: Store) -> dict[str, DataFrame]:
     return store.open_latest(STAR, MARTS)
 
 
-def ensure_star(spark: SparkSession, source: LandedSource, store: Store) -> dict[str, DataFrame]:
-    """Open the published star, building it first only when none exists."""
-    try:
-        return open_star(store)
-    except MissingOutput:
-        build_star(spark, source, store)
-        return open_star(store)
-
-
-@dataclass
-class ControlFigures:
-    dedup_effect: DataFrame
-    median_by_year_type: DataFrame
-    top_communes: DataFrame
-    merged_commune_count: DataFrame
-
-
-def control_figures(source: LandedSource, store: Store) -> ControlFigures:
-    """Control figures read from the stored marts and the staged lines.
-    Fails, with no figures, when no star has been published."""
-    marts = open_star(store)
+def control_figures(store: Store) -> dict[str, DataFrame]:
+    """Control figures of the newest published star, stored side by side:
+    deduplication effect, medians by year and type, dearest municipalities
+    and number of merged ones. Fails, with no figures, when no star has been
+    published. Lines that landed after the build do not count."""
+    marts = store.open_latest(STAR, [*MARTS, DEDUP_EFFECT])
     fact = marts["fct_mutation"]
-    return ControlFigures(
-        dedup_effect=joins.dedup_effect(source.lines, fact, source.per_sale_totals),
-        median_by_year_type=reports.median_by_year_type(fact),
-        top_communes=reports.top_communes(fact, marts["dim_commune"]),
-        merged_commune_count=reports.merged_commune_count(marts["dim_commune"]),
-    )
-
-
-# Export formats: Parquet compressed with Snappy; CSV with a header, and a
-# double quote inside a value written doubled inside a quoted field.
+    figures = {
+        DEDUP_EFFECT: marts[DEDUP_EFFECT],
+        "median_by_year_type": reports.median_by_year_type(fact),
+        "top_communes": reports.top_communes(fact, marts["dim_commune"]),
+        "merged_commune_count": reports.merged_commune_count(marts["dim_commune"]),
+    }
+    store.publish(CONTROL_FIGURES, figures, count_rows=False)
+    return store.open_latest(CONTROL_FIGURES, list(figures))
+
+
+# Export formats: Parquet compressed with Snappy; CSV with a header, blanks
+# kept, and a double quote inside a value written doubled inside a quoted field.
 PARQUET_EXPORT = ("export_parquet", "parquet", {"compression": "snappy"}, ".parquet")
-CSV_EXPORT = ("export_csv", "csv", {"header": "true", "escape": '"', "quote": '"'}, ".csv")
+CSV_EXPORT = ("export_csv", "csv", {
+    "header": "true", "escape": '"', "quote": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}, ".csv")
 
 
 def export_star(store: Store, fmt: tuple = PARQUET_EXPORT, single_file: bool = False) -> DataFrame:

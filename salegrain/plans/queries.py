@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salegrain.operators import dimensions, joins, profiling, quality, reports, sale
+from salegrain.operators import dimensions, joins, profiling, quality, repeats, reports, sale
 from salegrain.plans import build
-from salegrain.plans.source import LandedSource, UpdatedSource
+from salegrain.plans.source import CsvSource, LandedSource, UpdatedSource
 from salegrain.plans.store import Store
 from salegrain.rules import DEFAULT_RULES
 from salegrain.sources import landed
@@ -72,23 +72,19 @@ def approx_distinct_sales_by_file(spark: SparkSession, folder: str) -> DataFrame
 
 
 def explore_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Preflight: the volume profile; the column list, missing columns, types
-    and natures are computed alongside over the same input (see
-    :func:`explore_sources_report`)."""
-    return explore_sources_report(spark, folder)["profile_volume"]
-
-
-def explore_sources_report(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The whole preflight over one landing: column list, missing columns,
-    volume profile, premises types and transaction kinds."""
+    """Preflight of one landing: the volume profile. Column list, missing
+    columns, premises types and transaction kinds are stored beside it."""
     src = _src(spark, folder)
-    return {
+    results = {
         "profile_columns": profiling.profile_columns(spark, src.layouts),
         "missing_columns": profiling.missing_columns(spark, src.layouts),
         "profile_volume": profiling.profile_volume(src.raw),
         "count_by_type": profiling.count_by_type(src.raw),
         "top_natures": profiling.top_natures(src.raw),
     }
+    store = _store(spark, folder)
+    store.publish("explore_sources", results, count_rows=False)
+    return store.open_latest("explore_sources", ["profile_volume"])["profile_volume"]
 
 
 # ---- staging and the fact --------------------------------------------------
@@ -193,6 +189,11 @@ def dim_type_bien(spark: SparkSession, folder: str) -> DataFrame:
     return _src(spark, folder).types
 
 
+def sales_lost_to_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales missing from the fact only because their lines landed more than once."""
+    return repeats.sales_lost_to_repeats(_src(spark, folder).raw)
+
+
 # ---- joins and reconciliation ----------------------------------------------
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +209,7 @@ def retained_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _totals(src: LandedSource) -> DataFrame:
-    retained = joins.line_totals_of_retained_sales(src.lines, src.fact, src.per_sale_totals)
+    retained = joins.line_totals_of_retained_sales(src.lines, src.fact)
     return joins.compare_totals(retained, src.fact)
 
 
@@ -220,7 +221,7 @@ def compare_totals(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Staged lines, sales, both totals and the overstatement of the naive total."""
     src = _src(spark, folder)
-    return joins.dedup_effect(src.lines, src.fact, src.per_sale_totals)
+    return joins.dedup_effect(src.lines, src.fact)
 
 
 # ---- data tests ------------------------------------------------------------
@@ -409,6 +410,11 @@ def commune_index_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.commune_index_by_year(_fact(spark, folder))
 
 
+def price_growth_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipalities by the change of their median price per m2 from 2021 to 2024."""
+    return reports.price_growth_ranking(_fact(spark, folder))
+
+
 def commune_yoy_change(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly median per municipality beside the prior year's, changed only on enough sales."""
     return reports.commune_yoy_change(_fact(spark, folder))
@@ -441,46 +447,44 @@ def gap_to_own_department(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_star(spark: SparkSession, folder: str) -> DataFrame:
     """The nightly build: store and test the star; the stored marts and their rows."""
-    result = build.build_star(spark, _src(spark, folder), _store(spark, folder))
-    return result.row_counts
+    return build.build_star(_src(spark, folder), _store(spark, folder)).row_counts
+
+
+def build_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, store and test the star from a folder of published CSV files
+    (gzipped or not); the stored sale fact."""
+    built = build.build_star(CsvSource(spark, folder), _store(spark, folder))
+    return built.marts["fct_mutation"]
 
 
 def control_figures(spark: SparkSession, folder: str) -> DataFrame:
-    """The deduplication figures of the published star (built first when no
-    star has been published for this source yet)."""
-    src, store = _src(spark, folder), _store(spark, folder)
-    build.ensure_star(spark, src, store)
-    return build.control_figures(src, store).dedup_effect
+    """The deduplication figures of the published star; the other control
+    figures are stored beside them. Fails when no star has been built."""
+    return build.control_figures(_store(spark, folder))[build.DEDUP_EFFECT]
 
 
 def export_star_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the marts as Snappy Parquet files; the export manifest. The star
-    is built first when none has been published for these landed files."""
-    src, store = _src(spark, folder), _store(spark, folder)
-    build.ensure_star(spark, src, store)
-    return build.export_star(store, build.PARQUET_EXPORT)
+    """Publish the built marts as Snappy Parquet files; the export manifest.
+    Fails when no star has been built."""
+    return build.export_star(_store(spark, folder), build.PARQUET_EXPORT)
 
 
 def export_star_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the marts as CSV files with a header; the export manifest. The
-    star is built first when none has been published for these landed files."""
-    src, store = _src(spark, folder), _store(spark, folder)
-    build.ensure_star(spark, src, store)
-    return build.export_star(store, build.CSV_EXPORT)
+    """Publish the built marts as CSV files with a header; the export manifest.
+    Fails when no star has been built."""
+    return build.export_star(_store(spark, folder), build.CSV_EXPORT)
 
 
 def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and bytes of each table of the newest Parquet export."""
-    store = _store(spark, folder)
-    if store.latest(build.PARQUET_EXPORT[0]) is None:
-        export_star_parquet(spark, folder)
-    return build.export_manifest(store, build.PARQUET_EXPORT)
+    """Rows and bytes of each table of the newest Parquet export. Fails when
+    nothing has been exported."""
+    return build.export_manifest(_store(spark, folder), build.PARQUET_EXPORT)
 
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     """Build and test the star, then export it as Parquet; the export manifest."""
-    src, store = _src(spark, folder), _store(spark, folder)
-    build.build_star(spark, src, store)
+    store = _store(spark, folder)
+    build.build_star(_src(spark, folder), store)
     return build.export_star(store, build.PARQUET_EXPORT)
 
 
@@ -488,14 +492,22 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_vintage_update(spark: SparkSession, folder: str) -> DataFrame:
     """The current-layout lines with later deliveries merged in, as stored."""
-    return UpdatedSource(spark, folder).merged_lines
+    return _stored(spark, folder, "merged_lines", landed.CURRENT_TABLE,
+                   UpdatedSource(spark, folder).merged_lines)
 
 
 def refresh_fact_after_update(spark: SparkSession, folder: str) -> DataFrame:
     """The star rebuilt over the merged current lines and the legacy lines;
-    the four marts are stored, and the updated fact is returned."""
-    marts = UpdatedSource(spark, folder).marts()
-    return marts["fct_mutation"]
+    the four marts are stored and tested, and the updated fact is returned."""
+    built = build.build_star(UpdatedSource(spark, folder), _store(spark, folder), "updated_star")
+    return built.marts["fct_mutation"]
+
+
+def fact_changes_after_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales that later deliveries add to, remove from or change in the
+    fact, with their former prices, as stored."""
+    changes = sale.fact_changes(_fact(spark, folder), UpdatedSource(spark, folder).fact)
+    return _stored(spark, folder, "fact_changes", "fact_changes", changes)
 
 
 # ---- streaming -------------------------------------------------------------

@@ -1,70 +1,35 @@
 """One landed source folder and the relations built on top of it.
 
 Raw and staged lines stay lazy: staging is a projection, and re-reading the
-landed Parquet with only the needed columns costs less than storing it. The
-relations several jobs read (the fact, the dimensions, per-sale line totals,
-the rule-set facts, merged deliveries) are stored once per version of their
-inputs: the key combines a digest of the landed files (names, sizes,
-modification times), the rules and this package's code, so a change to any
-of them builds a new table and an unchanged landing is never recomputed.
+landed files with only the needed columns costs less than storing it. The
+relations that several steps of a job read (the fact, the municipalities) are
+written once per job to the checkpoint folder. Nothing is reused between
+jobs, so each job sees the files as they are when it runs.
 """
 
 from __future__ import annotations
 
-import hashlib
-from functools import cached_property, lru_cache
-from pathlib import Path
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salegrain.functions.frames import materialize
-from salegrain.operators import dimensions, joins, sale, staging
-from salegrain.plans.store import Store
+from salegrain.operators import dimensions, sale, staging
 from salegrain.rules import DEFAULT_RULES, Rules, rules_from_table
 from salegrain.sources import landed
 from salegrain.sources.vintage import apply_vintage_update
 
 
-@lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """A digest of this package's source: a stored table built by another
-    version of the code is never reused."""
-    root = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
-        digest.update(str(path.relative_to(root)).encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:10]
-
-
 class LandedSource:
     """The landed tables of one source folder."""
 
-    # Landed tables the raw lines are read from.
-    input_tables: tuple[str, ...] = (landed.CURRENT_TABLE, landed.LEGACY_TABLE)
-
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.rules = rules
-        self._given_raw = False
-        self.stored_paths: dict[str, str] = {}
-
-    @classmethod
-    def from_raw(cls, spark: SparkSession, folder: str, raw: DataFrame,
-                 rules: Rules = DEFAULT_RULES) -> LandedSource:
-        """A source whose raw lines are given (for example after merging a
-        later delivery) instead of read from the folder."""
-        src = cls(spark, folder, rules)
-        src.__dict__["raw"] = raw
-        src._given_raw = True
-        return src
-
-    def path(self, table: str) -> str:
-        return landed.table_path(self.folder, table)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return landed.read_table(self.spark, landed.table_path(self.folder, name))
 
     @cached_property
     def layouts(self) -> dict[str, DataFrame]:
@@ -80,65 +45,28 @@ class LandedSource:
         """Staged lines (a view, never stored)."""
         return staging.stage_lines(self.raw)
 
-    @cached_property
-    def fingerprint(self) -> str | None:
-        """Digest of the landed files and the rules; None when the raw lines
-        were given rather than read from the folder."""
-        if self._given_raw:
-            return None
-        store = Store.for_source(self.spark, self.folder)
-        paths = [self.path(t) for t in self.input_tables]
-        r = self.rules
-        rules = f"{r.surface_bati_min:g}-{r.prix_m2_min:g}-{r.prix_m2_max:g}"
-        return f"{store.fingerprint(paths)}-{rules}-{code_fingerprint()}"
-
-    def _derived(self, name: str, build, extra_paths: tuple[str, ...] = ()) -> DataFrame:
-        """A table derived from the landed lines, stored once per version of
-        the landed files and reused by every later job on the same files."""
-        key = self.fingerprint
-        if key is None:
-            return materialize(build(), name)
-        store = Store.for_source(self.spark, self.folder)
-        if extra_paths:
-            key = f"{key}-{store.fingerprint(list(extra_paths))}"
-        group = f"derived/{name}-{key}"
-        if store.latest(group) is None:
-            store.publish(group, {name: build()}, count_rows=False)
-        version = store.latest(group)
-        self.stored_paths[name] = store.table_paths(version)[name]
-        return store.read(self.stored_paths[name])
-
     @cached_property
     def fact(self) -> DataFrame:
-        """The sale fact, stored once per version of the landed files: every
-        measure and dimension reads it instead of recomputing it."""
-        return self._derived("fct_mutation", lambda: sale.fct_mutation(self.lines, self.rules))
-
-    @cached_property
-    def per_sale_totals(self) -> DataFrame:
-        """Per sale id, the price summed over all its staged lines and its
-        line count, stored like the fact (the reconciliation reads it)."""
-        return self._derived("per_sale_totals", lambda: joins.per_sale_line_totals(self.lines))
+        """The sale fact, written once for all steps of the job."""
+        return materialize(sale.fct_mutation(self.lines, self.rules), "fct_mutation")
 
     @cached_property
     def communes(self) -> DataFrame:
-        """The municipality dimension, stored like the fact."""
-        return self._derived("dim_commune", lambda: dimensions.dim_commune(self.lines))
+        """The municipality dimension, written once like the fact."""
+        return materialize(dimensions.dim_commune(self.lines), "dim_commune")
 
     @cached_property
     def dates(self) -> DataFrame:
-        return self._derived("dim_date", lambda: dimensions.dim_date(self.fact))
+        return dimensions.dim_date(self.fact)
 
     @cached_property
     def types(self) -> DataFrame:
-        return self._derived("dim_type_bien", lambda: dimensions.dim_type_bien(self.fact))
+        return dimensions.dim_type_bien(self.fact)
 
     @cached_property
     def rule_facts(self) -> DataFrame:
         """The fact under every named rule set of the rule table."""
-        return self._derived(
-            "rule_facts", lambda: sale.fct_mutation_for_rule_sets(self.lines, self.rule_sets),
-            (self.path(landed.RULE_SETS_TABLE),))
+        return materialize(sale.fct_mutation_for_rule_sets(self.lines, self.rule_sets), "rule_facts")
 
     @cached_property
     def rule_sets(self) -> list[Rules]:
@@ -154,16 +82,22 @@ class UpdatedSource(LandedSource):
     lines with every re-sent sale replaced by its latest delivery, stacked
     with the legacy-layout lines."""
 
-    input_tables = (landed.CURRENT_TABLE, landed.UPDATE_TABLE, landed.LEGACY_TABLE)
-
     @cached_property
     def merged_lines(self) -> DataFrame:
-        """The merged current-layout lines, stored once per version of the
-        landed and delivered files."""
-        return self._derived("merged_lines", lambda: apply_vintage_update(
-            self.table(landed.CURRENT_TABLE), self.table(landed.UPDATE_TABLE)))
+        """The merged current-layout lines. They are a view: landed lines are
+        filtered as they are read, not written again."""
+        return apply_vintage_update(self.table(landed.CURRENT_TABLE), self.table(landed.UPDATE_TABLE))
 
     @cached_property
     def raw(self) -> DataFrame:
         return landed.align_raw(landed.union_by_name(
             [self.merged_lines, self.table(landed.LEGACY_TABLE)]))
+
+
+class CsvSource(LandedSource):
+    """A folder of CSV files (plain or gzipped) as the publisher releases them,
+    at any depth and in any mix of layouts."""
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        return landed.scan_raw_csv(self.spark, self.folder)

@@ -12,7 +12,6 @@ Folder retention is left to the storage's own lifecycle rules.
 from __future__ import annotations
 
 import datetime
-import hashlib
 import json
 import uuid
 from collections.abc import Mapping
@@ -26,6 +25,11 @@ MANIFEST_SCHEMA = "table_name string, row_count bigint, bytes bigint, path strin
 MANIFEST_COLUMNS = ["table_name", "row_count", "bytes"]
 
 
+# So that a CSV file reads back as it was written: values may hold line breaks,
+# and an empty text (a quoted empty field) is not a NULL (an empty field).
+READ_OPTIONS = {"csv": {"multiLine": "true", "nullValue": "\u0001"}}
+
+
 class MissingOutput(RuntimeError):
     """Raised when a job needs stored tables that do not exist yet."""
 
@@ -66,18 +70,6 @@ class Store:
         return sorted(s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))
                       if s.isDirectory())
 
-    def fingerprint(self, paths: list[str]) -> str:
-        """A digest of the names, sizes and modification times of every file
-        under the given paths: it changes whenever an input file changes."""
-        parts = []
-        for p in sorted(paths):
-            fs, path = self._fs(p), self._path(p)
-            files = fs.listFiles(path, True)
-            while files.hasNext():
-                st = files.next()
-                parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
-
     def versions(self, group: str) -> list[str]:
         """Complete versions of a group, oldest first."""
         base = f"{self.root}/{group}"
@@ -104,14 +96,11 @@ class Store:
 
     def commit(self, version: str, names: list[str], fmt: str = "parquet",
                options: Mapping[str, str] | None = None, suffix: str = "",
-               count_rows: bool = True, refs: Mapping[str, str] | None = None) -> DataFrame:
+               count_rows: bool = True) -> DataFrame:
         """Publish a version: count what was written (unless ``count_rows`` is
-        off, for internal tables) and write the manifest last. ``refs`` names
-        tables of the version that already live, immutable, in another
-        published folder; the manifest points at them instead of a copy.
-        Returns the manifest (table_name, row_count, bytes)."""
-        refs = dict(refs or {})
-        paths = {n: refs.get(n, f"{version}/{n}{suffix}") for n in names}
+        off, for internal tables) and write the manifest last. Returns the
+        manifest (table_name, row_count, bytes)."""
+        paths = {n: f"{version}/{n}{suffix}" for n in names}
         if count_rows:
             entries = self._measure_entries(version, names, fmt, options, suffix, paths)
         else:
@@ -185,7 +174,7 @@ class Store:
 
     def read(self, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None,
              schema=None) -> DataFrame:
-        reader = self.spark.read.format(fmt).options(**dict(options or {}))
+        reader = self.spark.read.format(fmt).options(**{**dict(options or {}), **READ_OPTIONS.get(fmt, {})})
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(path)

@@ -35,9 +35,6 @@ class Rules:
 
 DEFAULT_RULES = Rules()
 
-# Rule sets are job parameters; a table with more rows than this is a mistake.
-MAX_RULE_SETS = 100
-
 
 def rules_from_table(rule_sets: DataFrame) -> list[Rules]:
     """Read named rule sets from a configuration table.
@@ -46,8 +43,6 @@ def rules_from_table(rule_sets: DataFrame) -> list[Rules]:
     read on the driver like any other job parameter.
     """
     rows = (rule_sets.select("rule_set", "surface_bati_min", "prix_m2_min", "prix_m2_max")
-            .orderBy("rule_set").limit(MAX_RULE_SETS + 1).collect())
-    if len(rows) > MAX_RULE_SETS:
-        raise ValueError(f"more than {MAX_RULE_SETS} rule sets: this is a parameter table")
+            .orderBy("rule_set").collect())
     return [Rules(float(r.surface_bati_min), float(r.prix_m2_min),
                   float(r.prix_m2_max), r.rule_set) for r in rows]

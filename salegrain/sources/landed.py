@@ -7,11 +7,14 @@ name (never by position) and every value stays text until staging.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Names of the landed tables in a source folder.
 CURRENT_TABLE = "mutation_lines"
@@ -45,6 +48,12 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A landed table: one Parquet file or a folder of them. Its columns are
+    those of all its files; a column that a file lacks is NULL on its rows."""
+    return spark.read.option("mergeSchema", True).parquet(path)
+
+
 def _as_text(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
@@ -76,7 +85,7 @@ def read_landed_tables(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     paths = list(paths)
     if not paths:
         raise FileNotFoundError("no landed input given")
-    frames = [_as_text(spark.read.parquet(p)) for p in paths]
+    frames = [_as_text(read_table(spark, p)) for p in paths]
     return align_raw(union_by_name(frames))
 
 
@@ -88,15 +97,10 @@ def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_layouts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The two landed layouts of a folder, each as landed (no alignment)."""
-    return {t: spark.read.parquet(table_path(folder, t))
+    return {t: read_table(spark, table_path(folder, t))
             for t in (CURRENT_TABLE, LEGACY_TABLE)}
 
 
-# Above this many files, headers are found by one distributed pass over the
-# text instead of opening each file's first line from the driver.
-HEADER_PROBE_MAX_FILES = 10_000
-
-
 def _data_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """Every data file under the given paths (hidden and marker files skipped)."""
     jvm = spark._jvm
@@ -114,35 +118,25 @@ def _data_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return sorted(found)
 
 
-def _first_lines(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
-    """The first line of each file, decompressed by the codec its name implies."""
+def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The column names in a CSV file's first line, decompressed by the codec
+    its name implies; none for an empty file."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
-    out = {}
-    for name in files:
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        raw = path.getFileSystem(conf).open(path)
-        codec = codecs.getCodec(path)
-        stream = codec.createInputStream(raw) if codec is not None else raw
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        try:
-            line = reader.readLine()
-        finally:
-            reader.close()
-        if line:
-            out[name] = line.lstrip("\ufeff")
-    return out
-
-
-def _headers_by_scan(spark: SparkSession, paths: Sequence[str], id_column: str) -> dict[str, str]:
-    text = spark.read.text(list(paths)).select("value", F.col("_metadata.file_path").alias("file"))
-    rows = (text.where(F.col("value").startswith(id_column)
-                       | F.col("value").contains("," + id_column)
-                       | F.col("value").startswith('"' + id_column))
-            .groupBy("file").agg(F.min("value").alias("header"))
-            .collect())
-    return {r.file: r.header for r in rows}
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    raw = path.getFileSystem(conf).open(path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = codec.createInputStream(raw) if codec is not None else raw
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        line = reader.readLine()
+    finally:
+        reader.close()
+    return tuple(next(csv.reader([line.lstrip("\ufeff")]))) if line else ()
+
+
+# How many files' first lines are read at the same time.
+HEADER_READERS = 32
 
 
 def scan_raw_csv(spark: SparkSession, paths: str | Sequence[str],
@@ -150,24 +144,29 @@ def scan_raw_csv(spark: SparkSession, paths: str | Sequence[str],
     """Read landed CSV files (plain or gzipped) as text, aligned by name.
 
     Files with different header lines must not be read together, because a
-    CSV read binds columns by position. The header of each file is its first
-    line, read from the driver (a few bytes per file); for very many files
-    the headers are found in one distributed pass instead. Files are then
-    grouped by header and each group is read once. A file whose first line
-    does not name the id column is not a landed file and is skipped.
+    CSV read binds columns by position. So the first line of each file is
+    read (a few bytes), files are grouped by header, and each group is read
+    once. An empty field is NULL; other text keeps its blanks, quotes and line
+    breaks, which is why a file is never split between tasks. Empty files
+    hold no lines. A file whose header lacks the id column is an error, as is
+    finding no file.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     files = _data_files(spark, paths)
-    if len(files) <= HEADER_PROBE_MAX_FILES:
-        headers = {f: h for f, h in _first_lines(spark, files).items() if id_column in h}
-    else:
-        headers = _headers_by_scan(spark, paths, id_column)
-    if not headers:
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = list(pool.map(lambda file: _header(spark, file), files))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        if header:
+            by_header.setdefault(header, []).append(file)
+    if not by_header:
         raise FileNotFoundError(f"no landed CSV with a header found in {paths}")
-    by_header: dict[str, list[str]] = {}
-    for file, header in headers.items():
-        by_header.setdefault(header, []).append(file)
-    frames = [spark.read.options(header=True, inferSchema=False, escape='"',
-                                 multiLine=False).csv(sorted(files))
-              for _, files in sorted(by_header.items())]
+    foreign = [f for header, group in by_header.items() if id_column not in header for f in group]
+    if foreign:
+        raise ValueError(f"{len(foreign)} files have no column {id_column}: {', '.join(foreign[:20])}")
+    frames = []
+    for header, group in sorted(by_header.items()):
+        schema = StructType([StructField(name, StringType()) for name in header])
+        frames.append(spark.read.schema(schema).options(header=True, escape='"', multiLine=True)
+                      .csv(group))
     return align_raw(union_by_name(frames))

@@ -34,9 +34,8 @@ from salegrain.operators import dimensions, sale
 from salegrain.operators.staging import stage_lines
 from salegrain.plans.store import Store, new_version_id
 from salegrain.rules import DEFAULT_RULES, Rules
-from salegrain.plans.source import code_fingerprint
 from salegrain.session import checkpoint_root, source_namespace
-from salegrain.sources.landed import align_raw, union_by_name
+from salegrain.sources.landed import align_raw, read_table, table_path, union_by_name
 
 BATCH_COLUMN = "_batch"
 
@@ -44,17 +43,19 @@ BATCH_COLUMN = "_batch"
 def stream_landed_tables(spark: SparkSession, folder: str, tables: Sequence[str],
                          files_per_trigger: int = 64) -> DataFrame:
     """The landed tables of a folder as one stream of raw lines, aligned by
-    column name like the batch reader. Each micro-batch takes at most
+    column name like the batch reader. A table is one Parquet file or a folder
+    of them, to which files may be added. Each micro-batch takes at most
     ``files_per_trigger`` new files per table, so a large backlog is consumed
     in bounded steps."""
     streams = []
     for t in tables:
-        name = f"{t}.parquet"
-        schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}").schema
-        streams.append(spark.readStream.schema(schema)
-                       .option("pathGlobFilter", name)
+        path = table_path(folder, t)
+        # The file source takes a single file only as a pattern; braces make
+        # the path one that matches just this table.
+        parent, name = path.rsplit("/", 1)
+        streams.append(spark.readStream.schema(read_table(spark, path).schema)
                        .option("maxFilesPerTrigger", files_per_trigger)
-                       .parquet(folder))
+                       .parquet(f"{parent}/{{{name}}}"))
     text = [s.select(*[F.col(c).cast("string").alias(c) for c in s.columns]) for s in streams]
     return align_raw(union_by_name(text))
 
@@ -129,27 +130,34 @@ def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 # rather than in executor memory; a session that names a provider keeps it.
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+# Part of the name of each checkpoint. Raise it when the columns or keys of the
+# streams' state change: streams then start afresh, from all landed files.
+STATE_VERSION = 1
 
 
 def _run(aggregated: DataFrame, log: ChangeLog, checkpoint: str) -> None:
     spark = aggregated.sparkSession
-    if spark.conf.get(STATE_PROVIDER_CONF, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
+    chosen = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if chosen is None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
-    query = (aggregated.writeStream.outputMode("update")
-             .foreachBatch(log.write_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    try:
+        query = (aggregated.writeStream.outputMode("update")
+                 .foreachBatch(log.write_batch)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
+    finally:
+        if chosen is None:
+            spark.conf.unset(STATE_PROVIDER_CONF)
 
 
 def _locations(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     """The query's checkpoint and its change log, kept together so that a
-    lost checkpoint never meets a log of another run. Both belong to the code
-    that wrote them: another version of the library starts a new stream."""
+    lost checkpoint never meets a log of another run."""
     ns = source_namespace(folder)
-    ckpt = f"{checkpoint_root(spark)}/salegrain/{ns}/{name}-{code_fingerprint()}"
+    ckpt = f"{checkpoint_root(spark)}/salegrain/{ns}/{name}-v{STATE_VERSION}"
     return f"{ckpt}/query", f"{ckpt}/changes"
 
 

@@ -1,4 +1,4 @@
-"""Exact medians against a brute-force computation, on both strategies."""
+"""Exact medians against a brute-force computation, also with hot groups."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from salegrain.functions.median import exact_medians
 
@@ -43,25 +44,21 @@ def _rows():
     return rows
 
 
-@pytest.mark.parametrize("limit", [0, 10**9], ids=["distributed", "in-memory"])
-def test_exact_medians_match_brute_force(spark, limit):
+def test_exact_medians_match_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "commune string, annee int, v double")
     got = {(r.commune, r.annee): r.m
-           for r in exact_medians(df, ["commune", "annee"], {"m": "v"}, partitions=7,
-                                  in_memory_limit=limit).collect()}
+           for r in exact_medians(df, ["commune", "annee"], {"m": "v"}).collect()}
     expected = _brute(rows, 2)
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert got[k] == pytest.approx(v, rel=1e-12), k
 
 
-@pytest.mark.parametrize("limit", [0, 10**9], ids=["distributed", "in-memory"])
-def test_several_medians_and_no_grouping(spark, limit):
+def test_several_medians_and_no_grouping(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "commune string, annee int, v double")
-    out = exact_medians(df, [], {"m": "v", "y": "annee"}, partitions=5,
-                        in_memory_limit=limit).collect()
+    out = exact_medians(df, [], {"m": "v", "y": "annee"}).collect()
     assert len(out) == 1
     vals = [r[2] for r in rows if r[2] is not None]
     assert out[0].m == pytest.approx(statistics.median(vals))
@@ -70,26 +67,29 @@ def test_several_medians_and_no_grouping(spark, limit):
 
 def test_empty_input_gives_no_rows(spark):
     df = spark.createDataFrame([], "k string, v double")
-    assert exact_medians(df, ["k"], {"m": "v"}, in_memory_limit=0).count() == 0
+    assert exact_medians(df, ["k"], {"m": "v"}).count() == 0
 
 
-def test_a_hot_group_spans_several_partitions(spark):
-    from pyspark.sql import functions as F
+def test_equal_values_are_counted_before_they_are_ordered(spark):
+    # Made-up areas: nine of ten rows hold the same whole number.
+    df = (spark.range(10_000).select(F.lit("flat").alias("k"),
+                                     F.when(F.col("id") % 10 > 0, 60.0).otherwise(F.col("id") / 7).alias("v")))
+    assert [tuple(r) for r in exact_medians(df, ["k"], {"m": "v"}).collect()] == [("flat", 60.0)]
+    plan = exact_medians(df, ["k"], {"m": "v"})._jdf.queryExecution().optimizedPlan().toString()
+    first_window = plan.rindex("Window")
+    assert "count(1)" in plan[first_window:]
 
-    from salegrain.functions.median import sorted_with_positions
-    rows = _rows()
-    df = spark.createDataFrame(rows, "commune string, annee int, v double").where("v IS NOT NULL")
-    placed = sorted_with_positions(df, ["commune", "annee", "v"], 7)
-    spread = (placed.where("commune = 'hot'").agg(F.count_distinct("_pid")).collect()[0][0])
-    assert spread >= 3
-    sizes = [r[0] for r in placed.groupBy("_pid").count().select("count").collect()]
-    assert max(sizes) < 0.5 * sum(sizes)
 
+def test_negative_zero_and_tiny_values_keep_their_order(spark):
+    values = [-5e9, -12.5, -1e-9, -0.0, 0.0, 1e-12, 0.25, 3.0, 1e15]
+    for n in range(1, len(values) + 1):
+        df = spark.createDataFrame([(v,) for v in values[:n]], "v double").coalesce(1)
+        assert exact_medians(df, [], {"m": "v"}).collect()[0].m == pytest.approx(
+            statistics.median(values[:n]), rel=1e-12, abs=1e-15)
 
-def test_result_ignores_partition_count(spark):
-    rows = _rows()
-    df = spark.createDataFrame(rows, "commune string, annee int, v double")
-    results = [sorted(exact_medians(df, ["commune"], {"m": "v"}, partitions=p,
-                                    in_memory_limit=0).collect(), key=str)
-               for p in (1, 3, 16)]
-    assert results[0] == results[1] == results[2]
+
+def test_a_group_with_one_missing_median_is_kept(spark):
+    df = spark.createDataFrame([("a", None, 1.0), ("b", 2.0, None), ("c", None, None)],
+                               "k string, x double, y double")
+    got = {tuple(r) for r in exact_medians(df, ["k"], {"x": "x", "y": "y"}).collect()}
+    assert got == {("a", None, 1.0), ("b", 2.0, None)}
