@@ -30,7 +30,21 @@ def test_toxicity_on_held_out_labels(spark, data_dir):
     rows = toxicity.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
     clean = [r["predicted"] for r in rows if not r["toxic"]]
     toxic = [r["predicted"] for r in rows if r["toxic"]]
-    assert sum(clean) <= 0.01 * len(clean) and sum(toxic) >= 0.5 * len(toxic)
+    assert sum(clean) <= 0.01 * len(clean) and sum(toxic) >= 0.9 * len(toxic)
+
+
+def test_toxicity_knows_inflected_insults():
+    # Made-up words: toxic texts have three forms of "gorblich"; all texts have its parts in other words.
+    def text(toxic, i):
+        return " ".join(f"{w}{i * 7 + j}" for j in range(3) for w in ("ugorblich", "gorblirr", "gorblich")[:2 + toxic]).encode()
+
+    model = toxicity.fit([text(toxic, i) for i in range(40) for toxic in (1, 0)], [1, 0] * 40)
+    assert all(model.score(text(1, i)) >= 0.5 > model.score(text(0, i)) for i in range(50, 60))
+
+
+def test_toxicity_without_telling_words_goes_by_the_common_label():
+    model = toxicity.fit([b"a", b"b", b"c"], [1, 0, 0])
+    assert model.score(b"d") < 0.5 and model.score(None) < 0.5
 
 
 def test_languages_on_held_out_documents(spark, data_dir):
