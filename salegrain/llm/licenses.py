@@ -26,15 +26,16 @@ PHRASES = {
 
 # Notices that grant a license, after the wording that the licenses prescribe.
 NOTICES = {
-    "apache-2.0": "licensed under [the terms of] the apache license [the license] version 2 0",
-    "gpl-notice": "licensed under [the terms of] the gnu [lesser] [affero] general public license [as published by "
-                  "the free software foundation either] version {1} [of the license]",
+    "apache-2.0": "licensed under [the terms of] [the] apache license [the license] [version] 2 0",
+    "gpl-notice": "licensed under [the terms of] [the] gnu [lesser] [affero] general public license [as published by "
+                  "the free software foundation either] [version] {1} [of the license]",
     "gpl-redistribution": "you can redistribute it and or modify it under the terms of the gnu [lesser] [affero] "
                           "general public license as published by the free software foundation",
     "cc-by-notice": "licensed under [a] [the] cc by [nc] [sa] [nd] {2}",
     "cc-by-long": "licensed under a creative commons attribution [noncommercial] [sharealike] [noderivatives] "
                   "{1} [0] [international] license",
     "mit-notice": "[is] released under the [terms of the] mit license",
+    "mit-licensed": "licensed under [the terms of] [the] mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of {6} and associated "
                  "documentation files [the software] to deal in the {1} without restriction",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "

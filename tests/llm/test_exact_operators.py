@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from salegrain.llm import components, decontamination, jaccard, licenses, personal_data, quality, repeats
+from salegrain.llm.words import folded_words
 
 from .corpus import documents, odd_texts, table
 
@@ -157,6 +158,21 @@ def test_license_notices_need_their_exact_wording(spark):
     assert (got[6]["n_mentions"], got[6]["first_mention"], got[6]["last_mention"]) == (2, 0, 2)
 
 
+@pytest.mark.parametrize("notice, label", [
+    ("Licensed under the MIT License.", "mit-licensed"),
+    ("licensed under the terms of the MIT license", "mit-licensed"),
+    ("Licensed under the Apache License 2.0", "apache-2.0"),
+    ("licensed under Apache License, Version 2.0", "apache-2.0"),
+    ("Licensed under the GNU General Public License v3", "gpl-notice"),
+    ("licensed under the GNU Lesser General Public License v2.1 or later", "gpl-notice"),
+    ("Licensed under the GNU General Public License", "gpl-notice"),
+    ("The MIT License differs from the Apache License 2.0 and the GNU General Public License v3", None)])
+def test_common_variants_of_license_notices(notice, label):
+    words = folded_words(notice.encode())
+    found = {name for _, name in licenses.WordAutomaton(licenses.NOTICES).places(notice.encode(), words)}
+    assert found == ({label} if label else set())
+
+
 def test_text_measures(texts):
     frame, rows = texts
     got = by_id(frame.select("doc_id", quality.text_measures("text").alias("m")).select("doc_id", "m.*"))
