@@ -8,7 +8,8 @@ import re
 import numpy as np
 import pytest
 
-from salegrain.llm import components, decontamination, jaccard, licenses, personal_data, quality, repeats
+from salegrain.llm import (components, decontamination, jaccard, licenses, long_matches, personal_data, quality,
+                           repeats)
 from salegrain.llm.words import folded_words
 
 from .corpus import documents, odd_texts, table
@@ -265,3 +266,31 @@ def test_digests(spark, data_dir):
     assert untouched
     for i in untouched:
         assert got[i]["kept_sha256"] == hashlib.sha256(" ".join(PLAIN.findall(rows[i] or "")).encode()).hexdigest()
+
+
+@pytest.mark.parametrize("group_runs", [20_000, 1])
+def test_long_strings_go_but_their_first_place_keeps_them(texts, monkeypatch, group_runs):
+    frame, rows = texts
+    monkeypatch.setattr(long_matches, "PIECE_BYTES", 1 << 14)
+    seen, want = set(), {}
+    for i in sorted(rows):
+        text = (rows[i] or "").encode()
+        gone = np.zeros(len(text), bool)
+        for j in range(len(text) - 99):
+            if text[j:j + 100] in seen:
+                gone[j:j + 100] = True
+            seen.add(text[j:j + 100])
+        spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
+        want[i] = len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()
+    got = long_matches.remove_long_matches(frame, group_runs=group_runs).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == want
+    assert len(got) == len(rows)
+
+
+def test_long_matches_of_an_empty_table_and_of_rows_without_an_id(spark):
+    empty = spark.createDataFrame([], "doc_id bigint, text string")
+    assert long_matches.remove_long_matches(empty).count() == 0
+    passage = "made up for this test " * 9
+    rows = spark.createDataFrame([(None, passage), (1, passage), (2, passage)], empty.schema)
+    assert {r["doc_id"]: r["n_removed"] for r in long_matches.remove_long_matches(rows).collect()} == {
+        None: 0, 1: len(passage) - 22, 2: len(passage)}
