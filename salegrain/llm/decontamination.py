@@ -203,16 +203,16 @@ def remove_passages(documents: DataFrame, items: DataFrame, max_covered: float =
 
     Passages of at least ``window`` words are cut out of the text. A document
     of which more than ``max_covered`` of the words are such passages is
-    dropped whole. Other documents, also empty ones, stay as they are.
+    dropped whole. Other documents, also empty ones, stay as they are, and so do
+    all other columns, whatever their names.
     """
-    found = find_passages(documents, items, window)
+    found = find_passages(documents.select(F.struct("*").alias("document"), "text"), items, window)
     hit = F.aggregate("passages.spans", F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"])
     # Only texts with passages travel to Python again.
     cut = text_function(cut_words, "string")(*[F.when(F.col("_hit") > 0, F.col(c)) for c in ("text", "passages.spans")])
     return (found.withColumn("_hit", hit)
             .where(F.col("_hit") <= max_covered * F.col("passages.n_words"))
-            .withColumn("text", F.coalesce(cut, "text"))
-            .select(*documents.columns))
+            .select(F.col("document").withField("text", F.coalesce(cut, "text")).alias("document")).select("document.*"))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -230,11 +230,14 @@ def link_documents(documents: DataFrame, size: int = SIZE, percent: int = PERCEN
 def one_of_each(documents: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
     """The documents without near copies: of linked documents the one with the smallest id stays.
 
-    Documents without words or without an id all stay.
+    Documents without words or without an id all stay. Rows that share an id
+    stay or go together. All columns stay as they are, whatever their names.
     """
     copies = (link_documents(documents, size, percent).where("component < doc_id")
-              .select(F.col("doc_id").alias("_copy")).distinct())
-    return documents.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+              .select(F.col("doc_id").alias("copy")).distinct())
+    # Only the ids travel, so the texts stay where they are unless there are too many copies to broadcast.
+    copies = checked_broadcast(copies)
+    return documents.join(copies, documents["doc_id"] == copies["copy"], "left_anti")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,9 @@
 Every source gets a target number of words. Within a source each document
 should be taken equally often, say 1.3 times: once for sure, and once more with
 chance 0.3. Pivotal rounding makes these choices dependent: two documents
-compare their fractions, one passes its fraction to the other by a random draw,
-until one of them is whole. The total stays the same at each step, so a source's
-words end close to their target and not just close on average.
+compare their fractions, one passes words to the other by a random draw, until
+one of them is whole. The words stay the same at each step, so a source ends
+close to its target and not just close on average.
 
 Documents compare within buckets of similar size; what is left of each bucket
 meets in a tree of two further levels.
@@ -13,6 +13,7 @@ meets in a tree of two further levels.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salegrain.functions.frames import materialize
+from salegrain.functions.frames import checked_broadcast, materialize
 from salegrain.llm.words import mixed
 
 WEIGHTS = (5, 2, 1)
@@ -29,6 +30,10 @@ MAX_COPIES = 2
 # Documents of one source that are compared in one task.
 BUCKET_ROWS = 50_000
 _TINY = 1e-9
+# Groups of so few documents leave all choices to the last step, where they can be matched with the source's others.
+_LEFT_OPEN = 8
+# Precision of the last choice of a source: so many steps for all words that are still open.
+_SUM_STEPS = 200_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -62,42 +67,65 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
                           F.least(level * F.col("weight"), most.cast("double")).alias("target"))
 
 
+def _closest_sum(words: np.ndarray, goal: float) -> np.ndarray:
+    """1.0 for the numbers whose sum comes closest to ``goal``, 0.0 for the others."""
+    unit = max(1.0, float(words.sum()) / _SUM_STEPS)
+    sizes, wanted = [int(round(w / unit)) for w in words], int(round(goal / unit))
+    # Bit n of each entry: some of the numbers so far add up to n.
+    reached = [1]
+    for size in sizes:
+        reached.append(reached[-1] | reached[-1] << size)
+    below = (reached[-1] & ((2 << wanted) - 1)).bit_length() - 1
+    above = reached[-1] >> wanted
+    above = wanted + (above & -above).bit_length() - 1 if above else math.inf
+    total = below if wanted - below <= above - wanted else above
+    chosen = np.zeros(len(sizes))
+    for i in reversed(range(len(sizes))):
+        if not reached[i] >> total & 1:
+            chosen[i] = 1.0
+            total -= sizes[i]
+    return chosen
+
+
 def settle(part: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
-    """Round the fractions ``part`` of one group to 0 or 1, all but one of them.
+    """Round the fractions ``part`` of one group to 0 or 1, all but a few of them.
 
-    The order is by size, so that documents of similar size compare. Rows of
-    one doc_id and size share a decision. The ``last`` fraction of a source is
-    drawn by its own chance.
+    What documents pass each other is measured in words, so that the group's
+    words stay the same. The order is by size, so that documents of similar size
+    compare. Rows that share doc_id (or have none) and size share a decision.
+    Of the ``last`` fractions of a source, those become 1 that together come
+    closest to what all of them stand for.
     """
-    part = part.sort_values(["size", "doc_id"], kind="stable", ignore_index=True)
-    same = (part["size"].eq(part["size"].shift()) & part["doc_id"].eq(part["doc_id"].shift())).to_numpy()
-    ids = part["doc_id"].fillna(-1).to_numpy().astype(np.int64).astype(np.uint64)
-    draw = mixed(mixed(ids, seed + 1), 77) / 2.0**64
-    value = part["part"].to_numpy(copy=True)
-    held = -1
-    for i in range(len(value)):
-        if same[i] or not _TINY < value[i] < 1 - _TINY:
-            continue
-        if held >= 0:
-            a, b = value[held], value[i]
-            both = a + b
-            if both < 1:
-                winner, loser = (i, held) if draw[i] * both < b else (held, i)
-                value[winner], value[loser] = both, 0.0
-                held = winner
-            else:
-                whole, rest = (held, i) if draw[i] * (2 - both) < 1 - b else (i, held)
-                value[whole], value[rest] = 1.0, both - 1
-                held = rest
-            if not _TINY < value[held] < 1 - _TINY:
-                value[held], held = round(value[held]), -1
-        else:
-            held = i
-    if last and held >= 0:
-        value[held] = float(draw[held] < value[held])
-    for i in np.flatnonzero(same):
-        value[i] = value[i - 1]
-    return part.assign(part=value)
+    part = part.assign(_id=part["doc_id"].fillna(-1).astype(np.int64))
+    part = part.sort_values(["size", "_id"], kind="stable", ignore_index=True)
+    first = ~part.duplicated(["size", "_id"]).to_numpy()
+    at = np.flatnonzero(first)
+    times = np.diff(at, append=len(part))
+    words = (part["size"].to_numpy()[at] * times).astype(float)
+    draw = mixed(mixed(part["_id"].to_numpy()[at].astype(np.uint64), seed + 1), 77) / 2.0**64
+    value = part["part"].to_numpy()[at].copy()
+    unsettled = [i for i in range(len(value)) if _TINY < value[i] < 1 - _TINY]
+    if last:
+        unsettled.sort(key=lambda i: draw[i])
+        chosen = _closest_sum(words[unsettled], float(value[unsettled] @ words[unsettled]))
+        value[unsettled] = chosen
+    elif len(unsettled) > _LEFT_OPEN:
+        held = -1
+        for i in unsettled:
+            if held < 0:
+                held = i
+                continue
+            # Words that can move to the held document, and from it.
+            gain = min((1 - value[held]) * words[held], value[i] * words[i])
+            loss = min(value[held] * words[held], (1 - value[i]) * words[i])
+            moved = gain if draw[i] * (gain + loss) < loss else -loss
+            value[held] += moved / words[held]
+            value[i] -= moved / words[i]
+            for j in (held, i):
+                if not _TINY < value[j] < 1 - _TINY:
+                    value[j] = round(value[j])
+            held = next((j for j in (i, held) if 0 < value[j] < 1), -1)
+    return part.drop(columns="_id").assign(part=np.repeat(value, times))
 
 
 def _settler(seed: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -138,11 +166,20 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
 
 
 def mixed_corpus(documents: DataFrame, **options) -> DataFrame:
-    """The documents that the mix takes, each with its number of ``copies``."""
-    taken = mix(documents, **options).where("copies > 0").select("doc_id", "copies").distinct()
+    """The documents that the mix takes, each with its number of ``copies``.
+
+    A column of that name is replaced; all others stay as they are, whatever
+    their names. Each row comes once: rows that share id, source and size get the
+    same number of copies, and rows without an id are told apart by the others.
+    """
+    keys = ["doc_id", "source", "size"]
+    taken = mix(documents, **options).where("copies > 0").select(*keys, "copies").distinct()
+    # Ids and numbers are small beside the texts, which stay where they are unless the mix takes very many.
+    taken = checked_broadcast(taken)
     rows = documents.drop("copies")
-    return (rows.join(taken.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-            .select(*rows.columns, "copies"))
+    same = (rows["doc_id"].eqNullSafe(taken["doc_id"]) & rows["source"].eqNullSafe(taken["source"])
+            & (word_count(rows["text"]) == taken["size"]))
+    return rows.join(taken, same).select(*[rows[c] for c in rows.columns], taken["copies"])
 
 
 def mixture(spark: SparkSession, folder: str) -> DataFrame:

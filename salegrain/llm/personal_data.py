@@ -174,9 +174,10 @@ def personal_spans(found: Column | str, patterns: list[str]) -> Column:
 def redact(documents: DataFrame) -> DataFrame:
     """The documents with each piece of personal data replaced by its kind, such as ``[EMAIL]``.
 
-    Texts without personal data, also null and empty ones, stay as they are.
+    Texts without personal data, also null and empty ones, stay as they are,
+    and so do all other columns, whatever their names.
     """
-    found = documents.withColumn("_found", candidates("text"))
+    found = documents.select(F.struct("*").alias("document"), "text", candidates("text").alias("_found"))
     patterns = learn_patterns(found.select(F.col("_found").alias("candidates")))
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
 
@@ -191,8 +192,8 @@ def redact(documents: DataFrame) -> DataFrame:
     redacted = F.aggregate("_spans", start, replace, lambda s: F.concat(
         F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
     return (found.withColumn("_spans", personal_spans("_found", patterns))
-            .withColumn("text", F.when(F.size("_spans") > 0, redacted).otherwise(F.col("text")))
-            .select(*documents.columns))
+            .select(F.col("document").withField("text", F.when(F.size("_spans") > 0, redacted).otherwise(F.col("text")))
+                    .alias("document")).select("document.*"))
 
 
 def _listed(spans: Column) -> Column:

@@ -94,7 +94,7 @@ def fit(texts: list[bytes], labels: list[int], decay: float = 0.001) -> Toxicity
     """Fit the classifier on labelled texts (1: toxic)."""
     y = np.array(labels, float)
     if not len(y) or y.min() == y.max():
-        return ToxicityModel(np.zeros(_IDS), 0.0 if not len(y) else 4.0 * (2 * y[0] - 1))
+        return ToxicityModel(np.zeros(_IDS), 4.0 * (2 * y[0] - 1) if len(y) else -4.0)
     toxic, clean = np.zeros(_IDS), np.zeros(_IDS)
     for text, label in zip(texts, labels):
         (toxic if label else clean)[features(text)] += 1
@@ -128,15 +128,18 @@ def fit(texts: list[bytes], labels: list[int], decay: float = 0.001) -> Toxicity
     return ToxicityModel(weights, bias + min(_LEAN, max(0.0, -bias / 2)))
 
 
-def train(documents: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS,
+          max_length: int = MAX_TRAINING_LENGTH) -> ToxicityModel:
     """Fit on the texts of ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
-    At most ``max_texts`` labelled ids are used, those with the smallest hash.
-    Null labels are ignored. Without both labels the model scores all alike.
+    At most ``max_texts`` labelled ids are used, those with the smallest hash,
+    and of these only texts of up to ``max_length`` characters; longer ones are
+    scored like all others. Null labels are ignored. Without both labels the
+    model scores all alike, and without any it takes all texts for clean.
     """
     chosen = (labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_texts))
-    rows = (documents.where(F.length("text") <= MAX_TRAINING_LENGTH).select("doc_id", F.col("text").cast("binary"))
+    rows = (documents.where(F.length("text") <= max_length).select("doc_id", F.col("text").cast("binary"))
             .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").collect())
     # Copies of one text would count as if many authors had agreed on it.
     once = {r["text"]: int(r["toxic"] > 0) for r in sorted(rows, key=lambda r: (r["doc_id"], r["toxic"]))}
@@ -150,7 +153,11 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below ``threshold``, unchanged."""
+    """The documents that score below ``threshold``, unchanged.
+
+    Null and empty texts score like any text without a telling feature. If no
+    document has a label, all stay.
+    """
     return documents.where(toxicity("text", train(documents, labels)) < threshold)
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
-from salegrain.llm import archives, languages, mixing, toxicity
+import pytest
 
-from .corpus import odd_texts, table
+from salegrain.llm import archives, decontamination, jaccard, languages, mixing, personal_data, toxicity
+
+from .corpus import odd_texts, sentence, table
 
 
 def test_archives_round_trip(spark, scratch):
@@ -71,3 +74,30 @@ def test_mix_of_odd_rows(spark):
     got = mixing.mix(table(spark, rows + rows[:3])).collect()
     assert len(got) == len(rows) + 3 and mixing.mix(table(spark, [])).count() == 0
     assert all(r["copies"] == 0 for r in got if r["size"] == 0)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_each_source_meets_its_target_in_words(spark, data_dir, folder):
+    taken, target, largest = defaultdict(int), {}, defaultdict(int)
+    for r in mixing.mix(spark.read.parquet(f"{data_dir}/{folder}/documents.parquet")).collect():
+        taken[r["source"]] += r["size"] * r["copies"]
+        target[r["source"]] = r["target"]
+    assert {s: (taken[s], t) for s, t in target.items() if abs(taken[s] - t) > 0.05 * t} == {}
+
+
+def test_stages_keep_rows_and_columns_with_any_names(spark):
+    rng = random.Random(4)
+    extra = "passages string, document string, _hit int, _found int, _spans int, _copy int, _id int, size int, copy int, row int"
+    texts = [sentence(rng, n) for n in (40, 60, 60, 80, 900, 30, 30)]
+    rows = [(i, t, None if i == 2 else "s", "x", "y", 1, 2, 3, 4, 5, 6, 7, 8)
+            for i, t in zip([None, None, 2, 3, 3, 4, 5], texts)]
+    given = spark.createDataFrame(rows, f"doc_id bigint, text string, source string, {extra}")
+    items = spark.createDataFrame([(1, sentence(rng, 20))], "item_id bigint, text string")
+    no_labels = spark.createDataFrame([], "doc_id bigint, toxic int")
+    for stage in (lambda d: toxicity.without_toxic(d, no_labels), jaccard.one_of_each,
+                  lambda d: decontamination.remove_passages(d, items), personal_data.redact):
+        assert sorted(stage(given).collect(), key=str) == sorted(given.collect(), key=str)
+    mixed = mixing.mixed_corpus(given)
+    assert mixed.columns == [*given.columns, "copies"]
+    whole = [tuple(r) for r in given.collect()]
+    assert all(whole.count(tuple(r)[:-1]) == 1 for r in mixed.collect()) and mixed.count() == len(set(mixed.collect()))
