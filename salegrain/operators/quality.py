@@ -81,21 +81,15 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: s
 def check_relationships_fact(tables: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose date, commune or type key names no dimension row.
 
-    The three foreign keys of each fact row are tagged with their column and
-    checked against the tagged keys of all three dimensions in one anti-join.
+    Each key is checked against its own dimension. The dimensions are small
+    beside the fact, so they are broadcast where the planner finds them small
+    enough, and a type that a third of all sales share gathers no rows.
     """
     fact = tables["fct_mutation"]
-    links = F.array(*[F.struct(F.lit(col).alias("column_name"), _as_text(col).alias("value"))
-                      for col, _, _ in FACT_LINKS])
-    foreign = (fact.select("mutation_key", F.explode(links).alias("k"))
-               .select(F.col("k.column_name").alias("column_name"), "mutation_key",
-                       F.col("k.value").alias("value"))
-               .where(F.col("value").isNotNull()))
-    parents = _union([tables[dim].select(F.lit(col).alias("column_name"),
-                                         _as_text(key).alias("value"))
-                      for col, dim, key in FACT_LINKS]).distinct()
-    return (foreign.join(parents, ["column_name", "value"], "left_anti")
-            .select("column_name", "mutation_key", "value"))
+    return _union([
+        check_relationships(fact, column, tables[dimension], key)
+        .select(F.lit(column).alias("column_name"), "mutation_key", _as_text(column).alias("value"))
+        for column, dimension, key in FACT_LINKS])
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
@@ -146,7 +140,7 @@ def quality_report(tables: dict[str, DataFrame], totals: DataFrame,
     failures and passed. Every test runs whatever the others find.
 
     Not-null tests cost one aggregate per table; all unique tests share one
-    aggregate and all relationship tests one anti-join.
+    aggregate, and each relationship test is one anti-join.
     """
     parts = []
     for table in ("fct_mutation", "dim_commune", "dim_date", "dim_type_bien"):

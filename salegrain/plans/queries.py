@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salegrain.operators import dimensions, joins, profiling, quality, repeats, reports, sale
-from salegrain.plans import build
+from salegrain.operators import (adjusted_index, cube, dimensions, history, joins, profiling, quality, repeats,
+                                 reports, sale)
+from salegrain.plans import build, yearly
 from salegrain.plans.source import CsvSource, LandedSource, UpdatedSource
 from salegrain.plans.store import Store
 from salegrain.rules import DEFAULT_RULES
@@ -131,7 +132,7 @@ def filter_unit_price(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fct_mutation(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact, as stored for the current version of the landed files."""
+    """The fact: one row for each retained sale."""
     return _src(spark, folder).fact
 
 
@@ -141,8 +142,7 @@ def retention_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_with_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact under every named rule set, stored once per version of the
-    landed files and rule table."""
+    """The fact under every named rule set."""
     return _src(spark, folder).rule_facts
 
 
@@ -170,7 +170,7 @@ def commune_mergers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_commune(spark: SparkSession, folder: str) -> DataFrame:
-    """The municipality dimension, as stored for the current landed files."""
+    """The municipality dimension, one row for each code."""
     return _src(spark, folder).communes
 
 
@@ -180,12 +180,12 @@ def calendar_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """The calendar, as stored for the current landed files."""
+    """The calendar of all days in the years with sales."""
     return _src(spark, folder).dates
 
 
 def dim_type_bien(spark: SparkSession, folder: str) -> DataFrame:
-    """The property types, as stored for the current landed files."""
+    """The property types in the fact."""
     return _src(spark, folder).types
 
 
@@ -443,6 +443,29 @@ def gap_to_own_department(spark: SparkSession, folder: str) -> DataFrame:
     return reports.gap_to_own_department(src.fact, src.communes)
 
 
+def mix_adjusted_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Price index per year (2020 = 100) for like dwellings in like places."""
+    return adjusted_index.mix_adjusted_index(_fact(spark, folder), 2020)
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's measures for every choice of year, type and territory, as stored."""
+    src = _src(spark, folder)
+    return _stored(spark, folder, "dashboard_cube", "dashboard_cube", cube.dashboard_cube(src.fact, src.communes))
+
+
+def dim_commune_history(spark: SparkSession, folder: str, mergers: DataFrame) -> DataFrame:
+    """Dated versions of each municipality with the sales of each, as stored.
+
+    ``mergers`` is the register of mergers (see ``history.commune_versions``).
+    """
+    src = _src(spark, folder)
+    return _stored(spark, folder, "dim_commune_history", "dim_commune_history",
+                   history.commune_history(src.communes, mergers, src.fact)
+                   .select("commune_key", "version", "valid_from", "valid_to", "is_current", "nb_anciennes_communes",
+                           "sales_count"))
+
+
 # ---- warehouse jobs --------------------------------------------------------
 
 def build_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -510,6 +533,17 @@ def fact_changes_after_update(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, folder, "fact_changes", "fact_changes", changes)
 
 
+def store_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star and keep its fact in one folder a year, ready for ``refresh_by_year``; years and sales."""
+    return yearly.store_by_year(_src(spark, folder), _store(spark, folder))
+
+
+def refresh_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the fact kept by year up to date after later deliveries: per year,
+    what changed and whether its files were replaced. Fails when nothing is stored."""
+    return yearly.refresh_by_year(UpdatedSource(spark, folder), _store(spark, folder))
+
+
 # ---- streaming -------------------------------------------------------------
 
 STREAM_TABLES = (landed.CURRENT_TABLE, landed.LEGACY_TABLE)

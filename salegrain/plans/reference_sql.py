@@ -566,6 +566,36 @@ SELECT rule_set, year(date_key)::BIGINT AS annee, type_bien_key, median(prix_m2)
        count(*) AS ventes
 FROM rule_facts WHERE date_key IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2, 3""")
 
+DASHBOARD_CUBE_SQL = STAR_CTES.rstrip() + """,
+sales AS (
+  SELECT f.*, year(date_key)::BIGINT AS annee, code_departement
+  FROM fact f LEFT JOIN dim_commune USING (commune_key)),
+territories AS (
+  SELECT *, 'all' AS territory_level, NULL::VARCHAR AS territory FROM sales
+  UNION ALL SELECT *, 'commune', commune_key FROM sales WHERE commune_key IS NOT NULL
+  UNION ALL SELECT *, 'department', code_departement FROM sales WHERE code_departement IS NOT NULL),
+cube AS (
+  SELECT annee, type_bien_key, territory_level, territory, count(*) AS sales_count,
+         CAST(sum(CAST(valeur_fonciere AS DECIMAL(28,6))) AS DOUBLE) AS transaction_volume,
+         median(valeur_fonciere) AS median_price, median(prix_m2) AS median_price_m2,
+         median(surface_bati) AS median_surface
+  FROM territories
+  GROUP BY GROUPING SETS ((annee, type_bien_key, territory_level, territory), (annee, territory_level, territory),
+                          (type_bien_key, territory_level, territory), (territory_level, territory))
+  HAVING grouping(annee) = 1 OR annee IS NOT NULL)
+SELECT c.*, CASE WHEN c.sales_count >= 30 THEN c.median_price_m2 END AS reliable_median,
+       (c.median_price_m2 - e.median_price_m2) / e.median_price_m2 AS yoy_change,
+       (c.median_price_m2 - a.median_price_m2) / a.median_price_m2 AS gap,
+       100 * c.median_price_m2 / b.median_price_m2 AS index_100
+FROM cube c
+LEFT JOIN cube e ON e.annee = c.annee - 1 AND e.type_bien_key IS NOT DISTINCT FROM c.type_bien_key
+  AND e.territory_level = c.territory_level AND e.territory IS NOT DISTINCT FROM c.territory
+LEFT JOIN cube a ON a.annee IS NOT DISTINCT FROM c.annee AND a.type_bien_key IS NOT DISTINCT FROM c.type_bien_key
+  AND a.territory_level = 'all'
+LEFT JOIN cube b ON b.annee = 2020 AND b.type_bien_key IS NOT DISTINCT FROM c.type_bien_key
+  AND b.territory_level = c.territory_level AND b.territory IS NOT DISTINCT FROM c.territory
+"""
+
 _MERGED = f"""
 WITH upd AS (SELECT * FROM mutation_lines_update WHERE id_mutation IS NOT NULL),
 latest AS (SELECT id_mutation, max(delivered_at) AS d FROM upd GROUP BY 1),

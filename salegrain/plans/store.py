@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,10 +88,11 @@ class Store:
         return f"{self.root}/{group}/{new_version_id()}"
 
     def write(self, version: str, name: str, df: DataFrame, fmt: str = "parquet",
-              options: Mapping[str, str] | None = None, suffix: str = "") -> str:
+              options: Mapping[str, str] | None = None, suffix: str = "",
+              partition_by: Sequence[str] = ()) -> str:
         """Write one table into a version folder that is not yet committed."""
         path = f"{version}/{name}{suffix}"
-        df.write.mode("errorifexists").format(fmt).options(**dict(options or {})).save(path)
+        df.write.mode("errorifexists").format(fmt).options(**dict(options or {})).partitionBy(*partition_by).save(path)
         return path
 
     def commit(self, version: str, names: list[str], fmt: str = "parquet",
@@ -110,6 +111,18 @@ class Store:
                                "\n".join(json.dumps(e) for e in entries) + "\n")
         return self._manifest_frame(entries).select(*MANIFEST_COLUMNS)
 
+    def publish_folders(self, group: str, folders: Mapping[str, str]) -> None:
+        """Publish a version made of existing folders, by name; folders of earlier versions may stay in use."""
+        entries = [{"table_name": n, "row_count": None, "bytes": None, "path": p} for n, p in sorted(folders.items())]
+        self._write_small_file(f"{self.begin(group)}/{MANIFEST}", "\n".join(map(json.dumps, entries)) + "\n")
+
+    def folders(self, group: str) -> dict[str, str]:
+        """The folders of the newest complete version by name; fails when there is none."""
+        version = self.latest(group)
+        if version is None:
+            raise MissingOutput(f"no complete '{group}' under {self.root}: build it first")
+        return self.table_paths(version)
+
     def _manifest_frame(self, entries: list[dict]) -> DataFrame:
         rows = [(e["table_name"], e["row_count"], e["bytes"], e["path"]) for e in entries]
         return self.spark.createDataFrame(rows, MANIFEST_SCHEMA)

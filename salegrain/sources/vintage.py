@@ -11,6 +11,13 @@ from salegrain.functions.frames import checked_broadcast, materialize
 BROADCAST_IDS = 5_000_000
 
 
+def latest_deliveries(update: DataFrame, delivered: str = "delivered_at") -> DataFrame:
+    """The rows of each sale id's latest delivery, with the columns of ``update``; rows without an id are left out."""
+    sent = update.where(F.col("id_mutation").isNotNull())
+    latest = sent.groupBy(F.col("id_mutation").alias("_id")).agg(F.max(delivered).alias("_latest"))
+    return sent.join(latest, (F.col("id_mutation") == F.col("_id")) & (F.col(delivered) == F.col("_latest")), "left_semi")
+
+
 def apply_vintage_update(lines: DataFrame, update: DataFrame,
                          delivered: str = "delivered_at") -> DataFrame:
     """Merge later deliveries into landed lines.
