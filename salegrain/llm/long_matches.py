@@ -41,6 +41,8 @@ GROUP_RUNS = 20_000
 # Bytes whose suffixes are sorted at a time, and bytes of a text that are read at a time.
 SORT_BYTES = 1 << 18
 PIECE_BYTES = 1 << 20
+# Neighbouring runs are stored as one text up to about so many bytes.
+PASSAGE_BYTES = 2048
 _PLACE = np.uint64(2 * PIECE_BYTES - 1)
 _BUCKET = 32_768  # bits of one bitmap_construct_agg value
 _FACTOR = 0x9E3779B97F4A7C15
@@ -177,24 +179,34 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, bits: int = BIT
             known = np.flatnonzero(marked.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
             found = list(zip(firsts[known].tolist(), counts[known].tolist(), anchors[known].view(np.int64).tolist()))
             for first, count in _spans(_own_repeats(text, found, window)):
-                yield doc_id, first, count, None, None, None
-            for first, count, anchor in found:
-                part = text[first:first + count + window - 1]
-                yield doc_id, first, count, anchor, xxhash.xxh3_64_intdigest(part) - 2**63, part
-
-    runs = materialize(flat_map(documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary")),
-                                shared_runs, "doc_id bigint, first int, count int, anchor bigint, digest bigint, text binary"),
-                       "shared-runs")
-    own = runs.where("anchor is null").select("doc_id", "first", "count")
-    runs = runs.where("anchor is not null")
+                yield doc_id, first, count, None, None, None, None
+            passage, end = 0, -1
+            for k, (first, count, anchor) in enumerate(found):
+                if first != end or first - passage >= PASSAGE_BYTES:
+                    passage = first
+                end = first + count
+                part = text[first:end + window - 1]
+                yield doc_id, first, count, anchor, xxhash.xxh3_64_intdigest(part) - 2**63, passage, None
+                if k + 1 == len(found) or found[k + 1][0] != end or end - passage >= PASSAGE_BYTES:
+                    yield doc_id, None, None, None, None, passage, text[passage:end + window - 1]
+
+    found = materialize(flat_map(documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary")),
+                                 shared_runs, "doc_id bigint, first int, count int, anchor bigint, digest bigint, "
+                                              "passage int, text binary"), "shared-runs")
+    own = found.where("first is not null and anchor is null").select("doc_id", "first", "count")
+    runs = found.where("anchor is not null").drop("text")
+    passages = found.where("text is not null").select("doc_id", "passage", "text")
     kinds = materialize(runs.groupBy("anchor", "digest").agg(F.min("doc_id").alias("earliest")), "distinct-runs")
-    copied = (runs.select("doc_id", "first", "count", "anchor", "digest").join(kinds, ["anchor", "digest"])
-              .where("earliest < doc_id").select("doc_id", "first", "count"))
-
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    open_kinds = kinds.join(several, "anchor")
-    partly = materialize(runs.join(open_kinds.withColumnRenamed("earliest", "doc_id"), ["anchor", "digest", "doc_id"]),
-                         "open-runs")
+    kinds = kinds.join(several, "anchor", "left")
+    runs = materialize(runs.join(kinds, ["anchor", "digest"]).where("earliest < doc_id or kinds > 1")
+                       .select("doc_id", "first", "count", "anchor", "passage", "kinds",
+                               (F.col("earliest") < F.col("doc_id")).alias("copied")), "runs")
+    copied = runs.where("copied").select("doc_id", "first", "count")
+    part = F.expr(f"substring(text, first - passage + 1, count + {window - 1})")
+    partly = (runs.where("not copied").join(passages, ["doc_id", "passage"])
+              .select("anchor", "kinds", "doc_id", "first", part.alias("text")))
+    partly = materialize(partly, "open-runs")
 
     def sort_groups(rows):
         block, size = [], 0
