@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salegrain.functions.frames import materialize
-from salegrain.llm.words import FOLD, folded_words, text_function
+from salegrain.llm.words import FOLD, apart, folded_words, rejoined, text_function
 
 WINDOW = 10
 # Words of benchmark text in one automaton (about 500 bytes of memory each).
@@ -206,13 +206,14 @@ def remove_passages(documents: DataFrame, items: DataFrame, max_covered: float =
     dropped whole. Other documents, also empty ones, stay as they are, and so do
     all other columns, whatever their names.
     """
-    found = find_passages(documents.select(F.struct("*").alias("document"), "text"), items, window)
+    found = find_passages(apart(documents), items, window)
     hit = F.aggregate("passages.spans", F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"])
     # Only texts with passages travel to Python again.
     cut = text_function(cut_words, "string")(*[F.when(F.col("_hit") > 0, F.col(c)) for c in ("text", "passages.spans")])
-    return (found.withColumn("_hit", hit)
+    rows = (found.withColumn("_hit", hit)
             .where(F.col("_hit") <= max_covered * F.col("passages.n_words"))
-            .select(F.col("document").withField("text", F.coalesce(cut, "text")).alias("document")).select("document.*"))
+            .withColumn("text", F.coalesce(cut, "text")))
+    return rejoined(rows, documents.columns)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

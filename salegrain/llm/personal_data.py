@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salegrain.functions.frames import materialize
+from salegrain.llm.words import apart, rejoined
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -177,7 +178,7 @@ def redact(documents: DataFrame) -> DataFrame:
     Texts without personal data, also null and empty ones, stay as they are,
     and so do all other columns, whatever their names.
     """
-    found = documents.select(F.struct("*").alias("document"), "text", candidates("text").alias("_found"))
+    found = apart(documents).withColumn("_found", candidates("text"))
     patterns = learn_patterns(found.select(F.col("_found").alias("candidates")))
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
 
@@ -191,9 +192,9 @@ def redact(documents: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     redacted = F.aggregate("_spans", start, replace, lambda s: F.concat(
         F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    return (found.withColumn("_spans", personal_spans("_found", patterns))
-            .select(F.col("document").withField("text", F.when(F.size("_spans") > 0, redacted).otherwise(F.col("text")))
-                    .alias("document")).select("document.*"))
+    rows = (found.withColumn("_spans", personal_spans("_found", patterns))
+            .withColumn("text", F.when(F.size("_spans") > 0, redacted).otherwise(F.col("text"))))
+    return rejoined(rows, documents.columns)
 
 
 def _listed(spans: Column) -> Column:

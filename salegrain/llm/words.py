@@ -94,6 +94,16 @@ def text_function(function: Callable, returns: DataType | str) -> Callable[...,
     return call
 
 
+def apart(documents: DataFrame) -> DataFrame:
+    """The documents with all columns but ``text`` renamed, so that none clashes with an operator's own."""
+    return documents.select(*[F.col(f"`{c}`").alias(c if c == "text" else f"given {c}") for c in documents.columns])
+
+
+def rejoined(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows made from ``apart(documents)`` with the documents' own column names again, and no others."""
+    return rows.select(*["text" if c == "text" else F.col(f"`given {c}`").alias(c) for c in columns])
+
+
 def flat_map(rows: DataFrame, function: Callable[[Iterable[tuple]], Iterator[tuple]], schema: str,
              batch_rows: int = 4096) -> DataFrame:
     """Turn each partition's rows, given as tuples, into other rows."""
