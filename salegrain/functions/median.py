@@ -48,16 +48,16 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
     """
     by, names = list(by), list(values)
     keys = [*by, "_m"]
-    pairs = F.array(*[F.struct(F.lit(i).alias("_m"), _clean(values[n]).alias("_v"))
+    pairs = F.array(*[F.struct(F.lit(i).alias("_m"), clean(values[n]).alias("_v"))
                       for i, n in enumerate(names)])
     counts = (df.select(*by, F.explode(pairs).alias("_p")).select(*by, "_p._m", "_p._v")
               .where(F.col("_v").isNotNull())
               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_rows"))
-              .withColumn("_band", _band("_v")))
+              .withColumn("_band", band("_v")))
 
     group = Window.partitionBy(*keys)
     bands = (counts.groupBy(*keys, "_band").agg(F.sum("_rows").alias("_held"))
-             .withColumn("_before", _rows_before("_held", group.orderBy("_band")))
+             .withColumn("_before", rows_before("_held", group.orderBy("_band")))
              .withColumn("_n", F.sum("_held").over(group))
              .withColumn("_low", F.expr("(_n - 1) div 2"))
              .withColumn("_high", F.expr("_n div 2"))
@@ -65,7 +65,7 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
                     & (F.col("_before") + F.col("_held") > F.col("_low"))))
 
     near = join_on_keys(counts, bands, [*keys, "_band"], "inner")
-    start = F.col("_before") + _rows_before("_rows", Window.partitionBy(*keys, "_band").orderBy("_v"))
+    start = F.col("_before") + rows_before("_rows", Window.partitionBy(*keys, "_band").orderBy("_v"))
     near = near.withColumn("_start", start)
 
     def value_at(measure: int, position: str) -> Column:
@@ -87,19 +87,19 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
     return join_on_keys(plain, medians, by).select(*by, *names, *plain.columns[len(by):])
 
 
-def _clean(value: Column | str) -> Column:
+def clean(value: Column | str) -> Column:
     """The value as a double; NaN counts as missing."""
     v = _col(value).cast("double")
     return F.when(~F.isnan(v), v)
 
 
-def _band(value: str) -> Column:
+def band(value: str) -> Column:
     """The number of the value's band; a larger value never has a smaller one."""
     v = F.col(value)
     return F.signum(v) * F.floor(F.log1p(F.abs(v)) * BANDS_PER_LOG_UNIT)
 
 
-def _rows_before(rows: str, ordered: Window) -> Column:
+def rows_before(rows: str, ordered: Window) -> Column:
     """The total of ``rows`` over the rows before this one in the window."""
     running = F.sum(rows).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return running - F.col(rows)

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salegrain.operators import (adjusted_index, cube, dimensions, history, joins, profiling, quality, repeats,
-                                 reports, sale)
+from salegrain.operators import (adjusted_index, cube, dimensions, history, intervals, joins, profiling, quality,
+                                 repeats, reports, rolling, sale, summaries)
 from salegrain.plans import build, yearly
 from salegrain.plans.source import CsvSource, LandedSource, UpdatedSource
 from salegrain.plans.store import Store
@@ -454,6 +454,23 @@ def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, folder, "dashboard_cube", "dashboard_cube", cube.dashboard_cube(src.fact, src.communes))
 
 
+def rolling_year_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly median price per m2 per municipality and type over the last twelve months each."""
+    return rolling.rolling_year_median(_fact(spark, folder))
+
+
+def commune_price_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly median price per m2 per municipality and its change, with the range that chance alone explains."""
+    return intervals.median_intervals(_fact(spark, folder))
+
+
+def year_to_date_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-to-date figures per month, type and municipality, from monthly summaries stored first."""
+    stored = _stored(spark, folder, "monthly_summaries", "monthly_summaries",
+                     summaries.monthly_summaries(_fact(spark, folder)))
+    return summaries.year_to_date(stored)
+
+
 def dim_commune_history(spark: SparkSession, folder: str, mergers: DataFrame) -> DataFrame:
     """Dated versions of each municipality with the sales of each, as stored.
 

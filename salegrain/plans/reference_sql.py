@@ -596,6 +596,20 @@ LEFT JOIN cube b ON b.annee = 2020 AND b.type_bien_key IS NOT DISTINCT FROM c.ty
   AND b.territory_level = c.territory_level AND b.territory IS NOT DISTINCT FROM c.territory
 """
 
+ROLLING_YEAR_MEDIAN_SQL = STAR_CTES.rstrip() + """,
+sales AS (
+  SELECT commune_key, type_bien_key, prix_m2, year(date_key) * 12 + month(date_key) - 1 AS m
+  FROM fact WHERE date_key IS NOT NULL AND commune_key IS NOT NULL),
+ends AS (SELECT unnest(range(min(m) + 11, max(m) + 1)) AS e FROM sales),
+series AS (
+  SELECT commune_key, type_bien_key, e, count(*) AS sales_count,
+         CASE WHEN count(*) >= 30 THEN median(prix_m2) END AS median_price_m2
+  FROM sales JOIN ends ON m BETWEEN e - 11 AND e GROUP BY ALL)
+SELECT s.commune_key, s.type_bien_key, CAST(s.e // 12 * 100 + s.e % 12 + 1 AS INT) AS annee_mois, s.sales_count,
+       s.median_price_m2, (s.median_price_m2 - r.median_price_m2) / r.median_price_m2 AS yoy_change
+FROM series s LEFT JOIN series r ON r.commune_key = s.commune_key AND r.type_bien_key = s.type_bien_key AND r.e = s.e - 12
+"""
+
 _MERGED = f"""
 WITH upd AS (SELECT * FROM mutation_lines_update WHERE id_mutation IS NOT NULL),
 latest AS (SELECT id_mutation, max(delivered_at) AS d FROM upd GROUP BY 1),
