@@ -27,7 +27,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salegrain.operators import dimensions, sale
@@ -121,9 +121,9 @@ class ChangeLog:
 
 def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest change of each key (keys may be NULL), batch id kept."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (changes.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    others = [c for c in changes.columns if c not in keys]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), BATCH_COLUMN).alias("_newest"))
+    return newest.select(*keys, "_newest.*").select(*changes.columns)
 
 
 # State of very many keys (one per sale id) belongs in RocksDB on local disk
