@@ -36,6 +36,16 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt out by key over all shuffle partitions of the session.
+
+    Adaptive execution merges partitions by their compressed size, and rows
+    that compress well take many times that in a task's memory. Partitions
+    asked for by number stay apart.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
                  how: str = "left") -> DataFrame:
     """Join two per-group results on their group columns, NULL matching NULL.

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salegrain.functions.frames import dealt_by
 from salegrain.functions.ratios import safe_ratio
 from salegrain.rules import DEFAULT_RULES, DWELLING_TYPES, SALE_NATURE, Rules
 
@@ -141,14 +142,19 @@ def _sale_ok():
 
 
 def fct_mutation(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The sale-grain fact: one row per retained single-dwelling sale."""
+    """The sale-grain fact: one row per retained single-dwelling sale.
+
+    There are about as many single ids as sales, so they are never shipped
+    whole to every task, however small the planner takes them to be.
+    """
     dwellings = filter_dwellings(lines, rules)
     single_ids = (dwellings.groupBy("id_mutation")
                   .agg(F.count(F.lit(1)).alias("nb_locaux_batis"))
                   .where(F.col("nb_locaux_batis") == 1)
                   .select("id_mutation"))
     candidates = with_unit_price(_single_line_sales(dwellings).where(_sale_ok()))
-    kept = candidates.where(in_price_bounds(rules)).join(single_ids, "id_mutation", "left_semi")
+    candidates = dealt_by(candidates.where(in_price_bounds(rules)), "id_mutation")
+    kept = candidates.join(single_ids.hint("merge"), "id_mutation")
     return assign_keys(kept)
 
 
@@ -170,8 +176,8 @@ def fct_mutation_for_rule_sets(lines: DataFrame, rule_sets: Sequence[Rules]) ->
         for i, r in enumerate(rule_sets)])
     candidates = with_unit_price(_single_line_sales(typed).where(_sale_ok()))
     lower = min(r.surface_bati_min for r in rule_sets)
-    candidates = candidates.where(F.col("surface_bati") > F.lit(lower))
-    joined = candidates.join(counts, "id_mutation")
+    candidates = dealt_by(candidates.where(F.col("surface_bati") > F.lit(lower)), "id_mutation")
+    joined = candidates.join(counts.hint("merge"), "id_mutation")
     tags = F.array(*[
         F.when((F.col(f"_n{i}") == 1)
                & (F.col("surface_bati") > F.lit(r.surface_bati_min))
@@ -193,7 +199,7 @@ def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """
     b, a = (df.select("id_mutation", F.struct(*FACT_COLUMNS).alias(side))
             for df, side in ((before, "_before"), (after, "_after")))
-    both = b.join(a, "id_mutation", "full").where(~F.col("_before").eqNullSafe(F.col("_after")))
+    both = dealt_by(b, "id_mutation").join(a, "id_mutation", "full").where(~F.col("_before").eqNullSafe(F.col("_after")))
     change = (F.when(F.col("_before").isNull(), "added").when(F.col("_after").isNull(), "removed")
               .otherwise("changed"))
     return (both.select(change.alias("change"), F.coalesce("_after", "_before").alias("_sale"), "_before")

@@ -9,6 +9,7 @@ from fixture_lines import fixture_rows
 from salegrain.operators import reports, sale
 from salegrain.operators.repeats import sales_lost_to_repeats
 from salegrain.operators.staging import stage_lines
+from salegrain.rules import DEFAULT_RULES
 from salegrain.sources.landed import align_raw
 
 
@@ -60,3 +61,10 @@ def test_growth_ranks_need_enough_sales_in_both_years(spark):
     got = reports.price_growth_ranking(fact, min_sales=2).orderBy("rank").collect()
     assert [(r.rank, r.commune_key, r.growth) for r in got] == [(1, "b", 0.5), (2, "c", 0.5), (3, "a", -0.25)]
     assert (got[1].start_sales_count, got[1].end_sales_count) == (2, 3)
+
+
+def test_sale_ids_are_not_shipped_whole_to_every_task(spark):
+    lines = stage_lines(_raw(spark, fixture_rows()))
+    for fact in (sale.fct_mutation(lines), sale.fct_mutation_for_rule_sets(lines, [DEFAULT_RULES])):
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
