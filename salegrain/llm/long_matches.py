@@ -36,6 +36,9 @@ from salegrain.llm.words import flat_map, mixed, text_function
 WINDOW = 100
 # Size of the broadcast bitmap: 2 ** 28 bits are 32 MB, for any number of documents.
 BITMAP_BITS = 28
+# Bits by which anchors are counted for the bitmap. Random bits don't compress, so the others aren't shuffled.
+# Two anchors that differ only in those count as one that repeats: their runs are then compared like any others.
+NAME_BITS = 40
 # Different runs of one anchor that are sorted in one task.
 GROUP_RUNS = 20_000
 # Bytes whose suffixes are sorted at a time, and bytes of a text that are read at a time.
@@ -91,15 +94,20 @@ def _runs(text: bytes | None, window: int) -> tuple[np.ndarray, np.ndarray, np.n
     return np.concatenate([none, *firsts]), np.concatenate([none, *counts]), np.concatenate([none.view(np.uint64), *anchors])
 
 
+def _anchor_names(anchors: np.ndarray) -> np.ndarray:
+    """The first ``NAME_BITS`` bits of a text's anchors, twice where several anchors share them."""
+    names, times = np.unique(anchors >> np.uint64(64 - NAME_BITS), return_counts=True)
+    return np.repeat(names, np.minimum(times, 2)).view(np.int64)
+
+
 def shared_anchors(documents: DataFrame, window: int = WINDOW, bits: int = BITMAP_BITS) -> np.ndarray:
     """Bitmap of the anchors with windows in more than one place, as bytes."""
     def anchors(text: bytes | None) -> np.ndarray:
-        values, times = np.unique(_runs(text, window)[2], return_counts=True)
-        return np.repeat(values, np.minimum(times, 2)).view(np.int64)
+        return _anchor_names(_runs(text, window)[2])
 
     shared = (documents.select(F.explode(text_function(anchors, "array<bigint>")("text")).alias("anchor"))
               .groupBy("anchor").count().where("count > 1")
-              .select(F.shiftrightunsigned("anchor", 64 - bits).alias("bit")))
+              .select(F.shiftrightunsigned("anchor", NAME_BITS - bits).alias("bit")))
     buckets = (shared.select(F.expr(f"bit div {_BUCKET}").alias("bucket"), (F.col("bit") % _BUCKET).alias("place"))
                .groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("bits")))
     bitmap = np.zeros((max(1, 2**bits // _BUCKET), _BUCKET // 8), np.uint8)

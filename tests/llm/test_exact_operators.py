@@ -287,6 +287,11 @@ def test_long_strings_go_but_their_first_place_keeps_them(texts, monkeypatch, gr
     assert len(got) == len(rows)
 
 
+def test_anchors_are_counted_by_their_first_bits():
+    anchors = np.array([5 << 40, (5 << 40) + 1, 5 << 40, 2**64 - 1], np.uint64)
+    assert long_matches._anchor_names(anchors).tolist() == [5 << 16, 5 << 16, 2**40 - 1]
+
+
 def test_long_matches_of_an_empty_table_and_of_rows_without_an_id(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert long_matches.remove_long_matches(empty).count() == 0
