@@ -55,17 +55,40 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_rows"))
               .withColumn("_band", band("_v")))
 
+    bands = middle_bands(counts.groupBy(*keys, "_band").agg(F.sum("_rows").alias("_held")), keys)
+    medians = middle_values(join_on_keys(counts, bands, [*keys, "_band"], "inner"), by, names)
+    if not by:
+        # An aggregate without groups has a row even when there is no value.
+        medians = medians.where(F.coalesce(*names).isNotNull())
+    if not aggregates:
+        return medians
+    plain = df.groupBy(*by).agg(*aggregates)
+    return join_on_keys(plain, medians, by).select(*by, *names, *plain.columns[len(by):])
+
+
+def middle_bands(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The one or two bands of each group that hold its middle positions.
+
+    ``bands`` has the group columns ``keys``, _band and _held, the number of
+    rows in the band; the rows before it and the positions are added.
+    """
     group = Window.partitionBy(*keys)
-    bands = (counts.groupBy(*keys, "_band").agg(F.sum("_rows").alias("_held"))
-             .withColumn("_before", rows_before("_held", group.orderBy("_band")))
-             .withColumn("_n", F.sum("_held").over(group))
-             .withColumn("_low", F.expr("(_n - 1) div 2"))
-             .withColumn("_high", F.expr("_n div 2"))
-             .where((F.col("_before") <= F.col("_high"))
-                    & (F.col("_before") + F.col("_held") > F.col("_low"))))
-
-    near = join_on_keys(counts, bands, [*keys, "_band"], "inner")
-    start = F.col("_before") + rows_before("_rows", Window.partitionBy(*keys, "_band").orderBy("_v"))
+    return (bands.withColumn("_before", rows_before("_held", group.orderBy("_band")))
+            .withColumn("_n", F.sum("_held").over(group))
+            .withColumn("_low", F.expr("(_n - 1) div 2"))
+            .withColumn("_high", F.expr("_n div 2"))
+            .where((F.col("_before") <= F.col("_high"))
+                   & (F.col("_before") + F.col("_held") > F.col("_low"))))
+
+
+def middle_values(near: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The medians per group of ``by``, one column for each of ``names``.
+
+    ``near`` has each distinct value _v of the middle bands once, with its
+    number of rows, the place _m of its measure in ``names``, and the columns
+    of ``middle_bands``.
+    """
+    start = F.col("_before") + rows_before("_rows", Window.partitionBy(*by, "_m", "_band").orderBy("_v"))
     near = near.withColumn("_start", start)
 
     def value_at(measure: int, position: str) -> Column:
@@ -75,16 +98,9 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: Mapping[str, Column
     middle = near.groupBy(*by).agg(*[
         value_at(i, position).alias(f"{position}{i}")
         for i in range(len(names)) for position in ("_low", "_high")])
-    medians = middle.select(*by, *[
+    return middle.select(*by, *[
         (F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * 0.5).alias(n)
         for i, n in enumerate(names)])
-    if not by:
-        # An aggregate without groups has a row even when there is no value.
-        medians = medians.where(F.coalesce(*names).isNotNull())
-    if not aggregates:
-        return medians
-    plain = df.groupBy(*by).agg(*aggregates)
-    return join_on_keys(plain, medians, by).select(*by, *names, *plain.columns[len(by):])
 
 
 def clean(value: Column | str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import statistics
 
+from salegrain.operators import cube
 from salegrain.operators.cube import dashboard_cube
 from salegrain.operators.history import commune_history
 
@@ -52,6 +53,16 @@ def test_each_cell_equals_a_single_query(spark):
         assert row["index_100"] == (None if base is None else 100 * (medians[key] / base))
 
 
+def test_equal_sales_are_counted_before_they_are_dealt_to_cells(spark, monkeypatch):
+    communes = spark.createDataFrame(DEPARTMENTS.items(), "commune_key string, code_departement string")
+    dealt, cells = [], cube._cells
+    monkeypatch.setattr(cube, "_cells", lambda rows, departments: dealt.append(rows.count()) or cells(rows, departments))
+    sales = [SALES[0]] * 40 + [SALES[1]] * 41
+    rows = {tuple(r)[:4]: r for r in dashboard_cube(fact_of(spark, sales), communes).collect()}
+    assert rows[2020, "Maison", "department", "01"]["median_price"] == 300_000
+    assert len(rows) == 12 and max(dealt) <= 6
+
+
 def test_sales_count_in_the_version_valid_on_their_day(spark):
     communes = spark.createDataFrame([("A",), ("B",), ("B",), (None,)], "commune_key string")
     mergers = spark.createDataFrame(
