@@ -76,7 +76,7 @@ def year_differences(products: dict[tuple[str, str], float], years: list[int], b
     """Constant of each year minus that of the base year; None where the sales leave it undetermined."""
     names = sorted({a for a, _ in products} - {_PRICE})
     place = {name: i for i, name in enumerate(names)}
-    matrix = np.array([[products.get((a, b), 0.0) for b in names] for a in names])
+    matrix = np.array([[products.get((a, b), 0.0) for b in names] for a in names]).reshape(len(names), len(names))
     right = np.array([products.get((a, _PRICE), 0.0) for a in names])
     spread = np.sqrt(np.maximum(matrix.diagonal(), 0.0))
     raw = spread > _TOLERANCE**0.5
